@@ -11,6 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floodecon.config import checkpoint
 from floodecon.operators import accounts, iotable
 from floodecon.sources import sheets as sheet_source
 from floodecon.sources.concordance import concordance
@@ -222,3 +223,39 @@ def aggregate_regions(spark: SparkSession, root: str) -> DataFrame:
             .drop("_t")
         )
     return iotable.merge_duplicate_labels(y.drop("mrio"), iotable.Y_KEY)
+
+
+def _inverse(spark: SparkSession, root: str, kind: str):
+    from floodecon.operators import algebra
+
+    io = IOInputs(spark, root)
+    index = checkpoint(algebra.industry_index(io.industries))
+    if kind == "leontief":
+        coef = iotable.technical_coefficients(io.z, io.output())
+    else:
+        coef = iotable.allocation_coefficients(io.z, io.output())
+    blocks = checkpoint(algebra.to_blocks(coef.where(F.col("value") != 0), index))
+    inv, report = algebra.inverse_series(blocks, index)
+    return algebra.from_blocks(inv, index), report, index
+
+
+def leontief_inverse(spark: SparkSession, root: str) -> DataFrame:
+    """Total requirements L = (I - A)^-1 of every table whose series converges (nonzero entries)."""
+    return _inverse(spark, root, "leontief")[0]
+
+
+def leontief_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per table: rounds, convergence and residual max |L (I - A) - I| of the Leontief inverse."""
+    return _inverse(spark, root, "leontief")[1]
+
+
+def ghosh_inverse(spark: SparkSession, root: str) -> DataFrame:
+    """Supply-driven inverse G = (I - B)^-1 of every table whose series converges."""
+    return _inverse(spark, root, "ghosh")[0]
+
+
+def output_multipliers(spark: SparkSession, root: str) -> DataFrame:
+    """Output multiplier per industry (column sum of L), total and within its own region."""
+    from floodecon.operators import algebra
+
+    return algebra.multipliers(leontief_inverse(spark, root))
