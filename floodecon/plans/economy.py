@@ -259,3 +259,39 @@ def output_multipliers(spark: SparkSession, root: str) -> DataFrame:
     from floodecon.operators import algebra
 
     return algebra.multipliers(leontief_inverse(spark, root))
+
+
+# The publisher's rest-of-world sub-regions and the single region they merge into.
+REST_OF_WORLD_PARTS = ("WA", "WE", "WF", "WL", "WM")
+REST_OF_WORLD = "ROW"
+
+
+def merge_rest_of_world(
+    spark: SparkSession, root: str, parts: Iterable[str] = REST_OF_WORLD_PARTS, target: str = REST_OF_WORLD
+) -> DataFrame:
+    """Intermediate flows with the rest-of-world sub-regions merged into one region on both axes.
+
+    Tables without those sub-regions come out unchanged; totals are conserved.
+    """
+    m = spark.createDataFrame([(p, target) for p in parts], "original string, target string")
+    return iotable.aggregate_labels(IOInputs(spark, root).z, m, ["src_region", "dst_region"], iotable.Z_KEY)
+
+
+def build_regional_accounts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Per-industry indicator panel of every table; also writes regional totals and the wide panel.
+
+    The panel is materialised once and the three outputs are written from it; the wide
+    form has one column per (year, indicator) over the years present.
+    """
+    from floodecon.config import run_dir
+    from floodecon.sources import datasets
+
+    base = out or run_dir(spark, "accounts")
+    panel = IOInputs(spark, root).panel()
+    datasets.write_dataset(panel, f"{base}/panel", "panel", ["table_id"])
+    stored, _ = datasets.read_dataset(spark, f"{base}/panel")
+    stored = stored.select(*panel.columns)
+    datasets.write_dataset(accounts.regional_totals(stored), f"{base}/regional_totals", "regional_totals")
+    years = sorted(r.year for r in stored.select("year").distinct().collect())
+    datasets.write_dataset(accounts.wide_panel(stored, years), f"{base}/wide_panel", "wide_panel")
+    return stored

@@ -27,17 +27,29 @@ CLUSTER_KEYS = ["model", "period", "mrio_region", "date_cluster"]
 class FloodInputs:
     """Stages from raw cell-days to events, defined lazily over one folder."""
 
-    def __init__(self, spark: SparkSession, root: str, mrio: str = DEFAULT_MRIO, threshold: float = DEFAULT_THRESHOLD):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        mrio: str = DEFAULT_MRIO,
+        threshold: float = DEFAULT_THRESHOLD,
+        period: str | None = None,
+    ):
         self.spark = spark
         self.root = root
         self.mrio = mrio
         self.threshold = threshold
+        self.period = period
         self.raw = read_table(spark, root, "flood_cells")
-        self.cells = read_cells(spark, root)
+        cells = read_cells(spark, root)
+        self.cells = cells if period is None else cells.where(F.col("period") == period)
 
     @cached_property
     def points(self) -> DataFrame:
-        return spatial.distinct_points(self.raw, "long", "lat")
+        """Distinct points of every stored row, or of the chosen period's cells."""
+        if self.period is None:
+            return spatial.distinct_points(self.raw, "long", "lat")
+        return spatial.distinct_points(self.cells)
 
     @cached_property
     def region_shapes(self) -> DataFrame:

@@ -91,3 +91,13 @@ TABLES = {
 
 IO_Z = "table_id string, src_region string, src_sector string, dst_region string, dst_sector string, value double"
 IO_Y = "table_id string, src_region string, src_sector string, dst_region string, category string, value double"
+IO_CATALOG = (
+    "table_id string, basename string, year int, sectors_agg string, regions_agg string, mrio string, "
+    "unit string, monetary_factor bigint, n_industries int"
+)
+
+# Distinct landed records as stored by the landing stream.
+LANDED_RECORDS = (
+    "model string, period string, source_file string, date date, lon double, lat double, return_period double, "
+    "dmg double, pop double, ingested_at timestamp, year int, batch_id long"
+)
