@@ -17,8 +17,11 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from floodecon.config import checkpoint
 from floodecon.functions import geo
@@ -27,6 +30,10 @@ DATE_EPS_DAYS = 4
 COORD_EPS_KM = 50.0
 SINGLE_ROW_LABEL = "u"
 MAX_ROUNDS = 64
+# Groups with at most this many occupied cubes are resolved inside one task (their size
+# is bounded by a region's area, not by the data volume); larger ones run the
+# distributed iterative search.
+LOCAL_COMPONENT_NODES = 200_000
 
 # Bits per axis of a cube id; offsets keep indices non-negative.
 _AXIS_BITS = 21
@@ -109,6 +116,64 @@ def connected_components(nodes: DataFrame, edges: DataFrame, group: list[str], m
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
+def _union_find(src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(nodes, root of each node) of an undirected edge list, by vectorised hooking and jumping.
+
+    Parents only ever decrease, so no cycle forms; each pass hooks the larger root of
+    every edge whose ends differ onto the smaller one, then compresses all paths.
+    """
+    nodes = np.unique(np.concatenate([src, dst]))
+    s = np.searchsorted(nodes, src)
+    d = np.searchsorted(nodes, dst)
+    parent = np.arange(len(nodes))
+    while True:
+        ps, pd_ = parent[s], parent[d]
+        differ = ps != pd_
+        if not differ.any():
+            break
+        np.minimum.at(parent, np.maximum(ps, pd_)[differ], np.minimum(ps, pd_)[differ])
+        while True:
+            grand = parent[parent]
+            if (grand == parent).all():
+                break
+            parent = grand
+    return nodes, nodes[parent]
+
+
+def local_components(edges: DataFrame, group: list[str]) -> DataFrame:
+    """Components of each group's graph, one group per task; ``edges`` include self-loops.
+
+    Returns the group columns, ``node`` and ``component`` (the node id of its root).
+    """
+    fields = [edges.schema[g] for g in group]
+    schema = T.StructType([*fields, T.StructField("node", T.LongType()), T.StructField("component", T.LongType())])
+
+    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
+        nodes, roots = _union_find(pdf["src"].to_numpy(), pdf["dst"].to_numpy())
+        out = pd.DataFrame({"node": nodes, "component": roots})
+        for g, v in zip(group, key):
+            out.insert(len(out.columns) - 2, g, v)
+        return out[[*group, "node", "component"]]
+
+    return edges.select(*group, "src", "dst").groupBy(*group).applyInPandas(run, schema)
+
+
+def components(nodes: DataFrame, edges: DataFrame, group: list[str], local_limit: int = LOCAL_COMPONENT_NODES) -> DataFrame:
+    """Component of every node per group: in one task for bounded groups, iteratively otherwise."""
+    sizes = nodes.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    large = sizes.where(F.col("_n") > local_limit).select(*group)
+    loops = nodes.select(*group, F.col("node").alias("src"), F.col("node").alias("dst"))
+    all_edges = edges.select(*group, "src", "dst").unionByName(loops)
+    if large.limit(1).count() == 0:
+        return local_components(all_edges, group)
+    large = checkpoint(large)
+    small_part = local_components(all_edges.join(F.broadcast(large), group, "left_anti"), group)
+    big_part = connected_components(
+        nodes.join(F.broadcast(large), group, "left_semi"), edges.join(F.broadcast(large), group, "left_semi"), group
+    )
+    return small_part.unionByName(big_part)
+
+
 def cluster_coords(
     rows: DataFrame, group: list[str], eps_km: float = COORD_EPS_KM
 ) -> DataFrame:
@@ -158,7 +223,7 @@ def cluster_coords(
         .select(*group, "src", "dst")
         .distinct()
     )
-    comps = connected_components(cubes.select(*group, "node"), edges, group)
+    comps = components(cubes.select(*group, "node"), edges, group)
 
     labelled = points.join(comps, [*group, "node"])
     order = labelled.groupBy(*group, "component").agg(
