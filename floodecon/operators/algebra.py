@@ -36,7 +36,7 @@ def industry_index(industries: DataFrame) -> DataFrame:
 
 
 def _dense_block(block: int):
-    def build(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def build(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         m = np.zeros(block * block)
         m[pdf["off"].to_numpy()] = pdf["value"].to_numpy()
         return pd.DataFrame({"table_id": [key[0]], "bi": [key[1]], "bj": [key[2]], "blk": [m]})
@@ -88,7 +88,7 @@ def add(x: DataFrame, y: DataFrame, y_sign: float = 1.0) -> DataFrame:
 
 
 def _multiply_sum(block: int):
-    def mul(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def mul(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         acc = np.zeros((block, block))
         for xa, ya in zip(pdf["xb"], pdf["yb"]):
             acc += np.asarray(xa).reshape(block, block) @ np.asarray(ya).reshape(block, block)

@@ -140,22 +140,39 @@ def _union_find(src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return nodes, nodes[parent]
 
 
-def local_components(edges: DataFrame, group: list[str]) -> DataFrame:
-    """Components of each group's graph, one group per task; ``edges`` include self-loops.
+def local_components(edges: DataFrame, group: list[str], tasks: int | None = None) -> DataFrame:
+    """Components of every group's graph; ``edges`` include a self-loop for every node.
 
+    Edges are hash-partitioned by group, so each group lies whole in one task; a task
+    resolves all of its groups with one vectorised union-find over (group, node) keys.
     Returns the group columns, ``node`` and ``component`` (the node id of its root).
     """
+    spark = edges.sparkSession
+    tasks = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     fields = [edges.schema[g] for g in group]
     schema = T.StructType([*fields, T.StructField("node", T.LongType()), T.StructField("component", T.LongType())])
 
-    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
-        nodes, roots = _union_find(pdf["src"].to_numpy(), pdf["dst"].to_numpy())
-        out = pd.DataFrame({"node": nodes, "component": roots})
-        for g, v in zip(group, key):
-            out.insert(len(out.columns) - 2, g, v)
-        return out[[*group, "node", "component"]]
-
-    return edges.select(*group, "src", "dst").groupBy(*group).applyInPandas(run, schema)
+    def run(batches):
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        n = len(pdf)
+        gid = pdf.groupby(group, sort=False, dropna=False).ngroup().to_numpy()
+        keys = pd.MultiIndex.from_arrays(
+            [np.concatenate([gid, gid]), np.concatenate([pdf["src"].to_numpy(), pdf["dst"].to_numpy()])]
+        )
+        codes, uniques = pd.factorize(keys)
+        _, roots = _union_find(codes[:n], codes[n:])
+        first = pd.Series(np.arange(n)).groupby(gid).first()
+        ug = uniques.get_level_values(0).to_numpy()
+        unode = uniques.get_level_values(1).to_numpy()
+        out = pdf.loc[first.loc[ug].to_numpy(), group].reset_index(drop=True)
+        out["node"] = unode
+        out["component"] = unode[roots]
+        yield out
+
+    return edges.select(*group, "src", "dst").repartition(tasks, *group).mapInPandas(run, schema)
 
 
 def components(nodes: DataFrame, edges: DataFrame, group: list[str], local_limit: int = LOCAL_COMPONENT_NODES) -> DataFrame:

@@ -46,10 +46,14 @@ class FloodInputs:
 
     @cached_property
     def points(self) -> DataFrame:
-        """Distinct points of every stored row, or of the chosen period's cells."""
+        """Distinct points of every stored row, or of the chosen period's cells.
+
+        Bounded by the hazard grid, not by the number of cell-days, and read by several
+        joins, so it is materialised once.
+        """
         if self.period is None:
-            return spatial.distinct_points(self.raw, "long", "lat")
-        return spatial.distinct_points(self.cells)
+            return checkpoint(spatial.distinct_points(self.raw, "long", "lat"))
+        return checkpoint(spatial.distinct_points(self.cells))
 
     @cached_property
     def region_shapes(self) -> DataFrame:
