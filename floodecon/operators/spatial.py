@@ -69,6 +69,50 @@ def join_within(points: DataFrame, polygons: DataFrame, attrs: Iterable[str], ce
     return points.select("lon", "lat").join(hits, ["lon", "lat"], "left")
 
 
+def polygon_segments(polygons: DataFrame, attrs: list[str]) -> DataFrame:
+    """Every ring edge of every polygon, projected to Web Mercator metres: (polygon_id, attrs, ax, ay, bx, by)."""
+    projected = polygons.select("polygon_id", *attrs, geo.project_geometry(F.col("geometry")).alias("g"))
+    rings = projected.select("polygon_id", *attrs, F.explode(F.flatten("g")).alias("ring"))
+    return rings.select(
+        "polygon_id",
+        *attrs,
+        F.posexplode(F.arrays_zip(F.col("ring"), F.concat(F.slice("ring", 2, F.size("ring")), F.slice("ring", 1, 1)))).alias(
+            "i", "e"
+        ),
+    ).select(
+        "polygon_id",
+        *attrs,
+        F.col("e.ring.x").alias("ax"),
+        F.col("e.ring.y").alias("ay"),
+        F.col("e.1.x").alias("bx"),
+        F.col("e.1.y").alias("by"),
+    )
+
+
+def segment_cells(segments: DataFrame, size: float, pad: float) -> DataFrame:
+    """Each segment once per grid cell its bounding box, padded by ``pad``, touches."""
+    return (
+        segments.withColumn(
+            "cx",
+            F.explode(_grid_cells(F.least("ax", "bx") - pad, F.greatest("ax", "bx") + pad, size)),
+        ).withColumn(
+            "cy",
+            F.explode(_grid_cells(F.least("ay", "by") - pad, F.greatest("ay", "by") + pad, size)),
+        )
+    )
+
+
+def segment_distance(px: F.Column, py: F.Column) -> F.Column:
+    """Euclidean distance from (px, py) to the segment (ax, ay)-(bx, by), as plain column arithmetic."""
+    dx, dy = F.col("bx") - F.col("ax"), F.col("by") - F.col("ay")
+    len2 = dx * dx + dy * dy
+    t = F.when(len2 == 0, F.lit(0.0)).otherwise(
+        F.least(F.lit(1.0), F.greatest(F.lit(0.0), ((px - F.col("ax")) * dx + (py - F.col("ay")) * dy) / len2))
+    )
+    qx, qy = F.col("ax") + t * dx, F.col("ay") + t * dy
+    return F.sqrt((px - qx) * (px - qx) + (py - qy) * (py - qy))
+
+
 def join_nearest(
     points: DataFrame,
     polygons: DataFrame,
@@ -78,25 +122,27 @@ def join_nearest(
 ) -> DataFrame:
     """Nearest polygons within ``limit_m`` projected metres of each point, with the distance.
 
-    Distance is from the projected point to the nearest ring edge. Equal least distances
-    give one row each; a point with no polygon within the limit keeps one row of nulls.
+    Distance is from the projected point to the nearest ring edge. Ring edges, not
+    whole polygons, are copied into the grid cells their padded boxes touch, so long
+    detailed outlines cost in proportion to their length and the distance is plain
+    generated code. Equal least distances give one row each; a point with no polygon
+    within the limit keeps one row of nulls.
     """
     attrs = list(attrs)
-    projected = polygons.select("polygon_id", geo.project_geometry(F.col("geometry")).alias("geometry"), *attrs)
-    cells = broadcast_if_small(polygon_cells(projected, cell_m, pad=limit_m), POLYGON_CELL_ROWS)
+    cells = broadcast_if_small(segment_cells(polygon_segments(polygons, attrs), cell_m, limit_m), POLYGON_CELL_ROWS)
     px, py = geo.mercator_x(F.col("lon")), geo.mercator_y(F.col("lat"))
     keyed = points.select(
         "lon",
         "lat",
         px.alias("px"),
         py.alias("py"),
-        F.floor(px / cell_m).cast("long").alias("cx"),
-        F.floor(py / cell_m).cast("long").alias("cy"),
-    )
+    ).select("*", F.floor(F.col("px") / cell_m).cast("long").alias("cx"), F.floor(F.col("py") / cell_m).cast("long").alias("cy"))
     cand = (
         keyed.join(cells, ["cx", "cy"])
-        .select("lon", "lat", "polygon_id", *attrs, geo.distance_to_geometry(F.col("geometry"), F.col("px"), F.col("py")).alias("distance_m"))
-        .where(F.col("distance_m") <= limit_m)
+        .select("lon", "lat", "polygon_id", *attrs, segment_distance(F.col("px"), F.col("py")).alias("d"))
+        .where(F.col("d") <= limit_m)
+        .groupBy("lon", "lat", "polygon_id", *attrs)
+        .agg(F.min("d").alias("distance_m"))
     )
     best = cand.groupBy("lon", "lat").agg(F.min("distance_m").alias("_best"))
     nearest = cand.join(best, ["lon", "lat"]).where(F.col("distance_m") == F.col("_best")).drop("_best")
