@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from floodecon.config import broadcast_if_small, checkpoint
 
 BLOCK = 256
+# Largest block side; a table smaller than this fits in one block rounded up to 64.
+MAX_BLOCK = 1024
 TOLERANCE = 1e-18
 DIVERGED = 1e100
 MAX_ROUNDS = 48
@@ -35,6 +37,12 @@ def industry_index(industries: DataFrame) -> DataFrame:
     return pos.join(n, "table_id")
 
 
+def block_size(index: DataFrame) -> int:
+    """Block side for a set of tables: the largest table rounded up to 64, at most MAX_BLOCK."""
+    n_max = index.agg(F.max("n")).first()[0] or 1
+    return int(min(MAX_BLOCK, max(64, -(-n_max // 64) * 64)))
+
+
 def _dense_block(block: int):
     def build(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         m = np.zeros(block * block)

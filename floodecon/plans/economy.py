@@ -225,18 +225,34 @@ def aggregate_regions(spark: SparkSession, root: str) -> DataFrame:
     return iotable.merge_duplicate_labels(y.drop("mrio"), iotable.Y_KEY)
 
 
-def _inverse(spark: SparkSession, root: str, kind: str):
+def _inverse(spark: SparkSession, root: str, kind: str, report_dir: str | None = None):
+    """Inverse of every table, with its convergence report written as a dataset.
+
+    Tables whose series does not converge give no rows; they are listed in the report
+    and named in a warning.
+    """
+    import logging
+
+    from floodecon.config import run_dir
     from floodecon.operators import algebra
+    from floodecon.sources import datasets
 
     io = IOInputs(spark, root)
     index = checkpoint(algebra.industry_index(io.industries))
+    block = algebra.block_size(index)
     if kind == "leontief":
         coef = iotable.technical_coefficients(io.z, io.output())
     else:
         coef = iotable.allocation_coefficients(io.z, io.output())
-    blocks = checkpoint(algebra.to_blocks(coef.where(F.col("value") != 0), index))
-    inv, report = algebra.inverse_series(blocks, index)
-    return algebra.from_blocks(inv, index), report, index
+    blocks = checkpoint(algebra.to_blocks(coef.where(F.col("value") != 0), index, block))
+    inv, report = algebra.inverse_series(blocks, index, block)
+    path = f"{report_dir or run_dir(spark, kind + '_report')}/report"
+    datasets.write_dataset(report, path, f"{kind}_report")
+    stored, _ = datasets.read_dataset(spark, path)
+    failed = [r.table_id for r in stored.where(~F.col("converged")).select("table_id").collect()]
+    if failed:
+        logging.getLogger(__name__).warning("%s inverse does not exist or does not converge for %s", kind, failed)
+    return algebra.from_blocks(inv, index, block), stored, index
 
 
 def leontief_inverse(spark: SparkSession, root: str) -> DataFrame:

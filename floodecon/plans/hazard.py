@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from floodecon.config import checkpoint
+from floodecon.config import broadcast_if_small, checkpoint
 from floodecon.operators import clustering, events, spatial
 from floodecon.sources.floods import read_cells
 from floodecon.sources.tables import read_table
@@ -22,6 +22,8 @@ DEFAULT_MRIO = "mrx"
 DEFAULT_THRESHOLD = 100_000.0
 RUN_KEYS = ["model", "period", "mrio_region"]
 CLUSTER_KEYS = ["model", "period", "mrio_region", "date_cluster"]
+# Distinct grid points a cell-level join broadcasts after counting them (the grid bounds them).
+POINT_BROADCAST_ROWS = 2_000_000
 
 
 class FloodInputs:
@@ -73,8 +75,14 @@ class FloodInputs:
         return checkpoint(spatial.attach_protection(self.points, self.protection_shapes))
 
     def cells_with_region(self) -> DataFrame:
-        """Every tagged cell row with its point's region (null when none)."""
-        return self.cells.join(self.regions.select("lon", "lat", "mrio_region"), ["lon", "lat"], "left")
+        """Every tagged cell row with its point's region (null when none).
+
+        The point table is broadcast when counting proves it small, so the hot grid
+        point's rows never meet in one join partition; beyond that size the join is
+        shuffled and adaptive execution splits the skewed partition.
+        """
+        lookup = broadcast_if_small(self.regions.select("lon", "lat", "mrio_region"), POINT_BROADCAST_ROWS)
+        return self.cells.join(lookup, ["lon", "lat"], "left")
 
     def regional_cells(self) -> DataFrame:
         return self.cells_with_region().where(F.col("mrio_region").isNotNull())
@@ -99,7 +107,8 @@ class FloodInputs:
         )
 
     def unprotected(self) -> DataFrame:
-        return spatial.drop_protected(self.cell_events(), self.protection)
+        lookup = broadcast_if_small(self.protection.select("lon", "lat", "protection_level"), POINT_BROADCAST_ROWS)
+        return spatial.drop_protected(self.cell_events(), lookup)
 
     def rollup_cells(self) -> DataFrame:
         return events.rollup_cells(self.unprotected(), self.mrio)
