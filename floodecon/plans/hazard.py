@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from floodecon.config import broadcast_if_small, checkpoint
 from floodecon.operators import clustering, events, spatial
-from floodecon.sources.floods import read_cells
+from floodecon.sources.floods import tagged_cells
 from floodecon.sources.tables import read_table
 
 DEFAULT_MRIO = "mrx"
@@ -36,14 +36,20 @@ class FloodInputs:
         mrio: str = DEFAULT_MRIO,
         threshold: float = DEFAULT_THRESHOLD,
         period: str | None = None,
+        raw: DataFrame | None = None,
+        keys: DataFrame | None = None,
     ):
+        """``raw`` replaces the stored flood_cells table (for example, cells landed so
+        far); ``keys`` (model, period, mrio_region) restricts clustering and events to
+        those runs, periods and regions, which are independent of all others."""
         self.spark = spark
         self.root = root
         self.mrio = mrio
         self.threshold = threshold
         self.period = period
-        self.raw = read_table(spark, root, "flood_cells")
-        cells = read_cells(spark, root)
+        self.keys = keys
+        self.raw = raw if raw is not None else read_table(spark, root, "flood_cells")
+        cells = tagged_cells(self.raw)
         self.cells = cells if period is None else cells.where(F.col("period") == period)
 
     @cached_property
@@ -85,7 +91,10 @@ class FloodInputs:
         return self.cells.join(lookup, ["lon", "lat"], "left")
 
     def regional_cells(self) -> DataFrame:
-        return self.cells_with_region().where(F.col("mrio_region").isNotNull())
+        cells = self.cells_with_region().where(F.col("mrio_region").isNotNull())
+        if self.keys is not None:
+            cells = cells.join(F.broadcast(self.keys.select(*RUN_KEYS)), RUN_KEYS, "left_semi")
+        return cells
 
     @cached_property
     def date_clusters(self) -> DataFrame:
