@@ -14,10 +14,8 @@ from pyspark.sql import functions as F
 from floodecon.config import run_dir
 from floodecon.sources.tables import read_table
 
-# Folder holding one run's batches: the path component before `batchNNNN/<file>`.
-RUN_FOLDER_PATTERN = r"([^/]+)/[^/]+/[^/]+$"
 # A run folder ends in `_r` and one digit.
-RUN_PATTERN = r"_(r[0-9])$"
+RUN_PATTERN = r"_r[0-9]$"
 HISTORIC_MARK = "SSP3"
 HISTORIC = "historic"
 PROJECTED = "projected"
@@ -29,16 +27,24 @@ CELL_COLUMNS = [
 
 
 def run_folder(source_file: Column) -> Column:
-    return F.regexp_extract(source_file, RUN_FOLDER_PATTERN, 1)
+    """The path component before `batchNNNN/<file>` (null for paths with fewer components).
+
+    Splitting on `/` keeps this a linear scan of the path, where an end-anchored
+    pattern would be retried from every position of it.
+    """
+    return F.try_element_at(F.split(source_file, "/"), F.lit(-3))
 
 
 def model_of(source_file: Column) -> Column:
     """`r` plus the run digit, or null when the folder carries no run number."""
-    return F.nullif(F.regexp_extract(run_folder(source_file), RUN_PATTERN, 1), F.lit(""))
+    folder = run_folder(source_file)
+    return F.when(folder.rlike(RUN_PATTERN), F.concat(F.lit("r"), F.substring(folder, -1, 1)))
 
 
 def period_of(source_file: Column, historic_mark: str = HISTORIC_MARK) -> Column:
-    return F.when(run_folder(source_file).contains(historic_mark), F.lit(HISTORIC)).otherwise(F.lit(PROJECTED))
+    return F.when(F.coalesce(run_folder(source_file).contains(historic_mark), F.lit(False)), F.lit(HISTORIC)).otherwise(
+        F.lit(PROJECTED)
+    )
 
 
 def nan_to_null(c: Column) -> Column:
