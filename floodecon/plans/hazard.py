@@ -247,11 +247,28 @@ def rebase_periods(spark: SparkSession, root: str) -> DataFrame:
     return FloodInputs(spark, root).rebased().select("source_period", "period", "model", "event_id", "date_start")
 
 
-def select_period(spark: SparkSession, root: str) -> DataFrame:
-    """Rebased events in each standard slice of start years."""
-    return events.period_slices(FloodInputs(spark, root).rebased()).select(
-        "slice", "source_period", "model", "event_id", "date_start"
-    )
+def select_period(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rebased events in each standard slice of start years; each slice is also written as a dataset.
+
+    The rebased catalogue is materialised once; every slice is a date-range filter on
+    it, and the returned rows are the stored slices read back.
+    """
+    from floodecon.config import run_dir
+    from floodecon.sources import datasets
+
+    base = out or run_dir(spark, "slices")
+    rebased = checkpoint(FloodInputs(spark, root).rebased())
+    parts = []
+    for lo, hi in events.PERIOD_SLICES:
+        name = f"{lo}-{hi}"
+        cut = events.select_period(rebased, lo, hi)
+        datasets.write_dataset(cut, f"{base}/slice_{lo}_{hi}", name)
+        stored, _ = datasets.read_dataset(spark, f"{base}/slice_{lo}_{hi}")
+        parts.append(stored.select(F.lit(name).alias("slice"), "source_period", "model", "event_id", "date_start"))
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
 
 
 def regional_flood_exposure(spark: SparkSession, root: str) -> DataFrame:
