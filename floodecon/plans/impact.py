@@ -57,9 +57,13 @@ class ImpactInputs:
             table_id, _, _ = reference_table(self.io, mrio)
         self.table_id = table_id
         self.mrio = mrio
+        self._events = None
 
     def events(self) -> DataFrame:
-        return self.floods.rebased()
+        """The rebased event catalogue, materialised once and shared by every relation."""
+        if self._events is None:
+            self._events = checkpoint(self.floods.rebased())
+        return self._events
 
     def gva(self) -> DataFrame:
         """Unclipped GVA per region of the reference table, split parts merged, currency units."""
@@ -95,9 +99,10 @@ def closest_year_impact(
     basename: str | None = None,
     ref_year: int | None = None,
     aff_sectors: Iterable[str] = DEFAULT_AFF_SECTORS,
+    inputs: ImpactInputs | None = None,
 ) -> DataFrame:
     """Event capital damage against GVA of its clamped start year and of the reference year."""
-    inp = ImpactInputs(spark, root)
+    inp = inputs or ImpactInputs(spark, root)
     _, ref_base, ref_first = reference_table(inp.io, inp.mrio)
     basename = basename or ref_base
     years = sorted(
@@ -118,9 +123,10 @@ def closest_year_impact(
     return impact.closest_year_impact(inp.events(), by_year, years[0], years[-1], ref_year, loss)
 
 
-def capital_shares(spark: SparkSession, root: str) -> DataFrame:
+def capital_shares(spark: SparkSession, root: str, inputs: ImpactInputs | None = None) -> DataFrame:
     """Non-null capital damage shares of all events, the input of the sampling queries."""
-    return checkpoint(damage_gva_share(spark, root).where(F.col("capital_share").isNotNull()))
+    inp = inputs or ImpactInputs(spark, root)
+    return checkpoint(inp.shares().where(F.col("capital_share").isNotNull()))
 
 
 def group_percentiles(spark: SparkSession, root: str) -> DataFrame:
@@ -137,9 +143,9 @@ def ceiling_match(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def representative_events(spark: SparkSession, root: str) -> DataFrame:
+def representative_events(spark: SparkSession, root: str, inputs: ImpactInputs | None = None) -> DataFrame:
     """Per region, events at the minimum, ten percentiles and maximum of capital share."""
-    reps = sampling.representative_events(capital_shares(spark, root), "mrio_region", "capital_share")
+    reps = sampling.representative_events(capital_shares(spark, root, inputs), "mrio_region", "capital_share")
     return reps.select("mrio_region", "class", "source_period", "model", "event_id", "capital_share").orderBy(
         "mrio_region", "class"
     )
@@ -152,10 +158,14 @@ def filter_max_share(spark: SparkSession, root: str, cap: float = 1.0) -> DataFr
 
 
 def subset_regions(
-    spark: SparkSession, root: str, regions: Sequence[str] = EXTRACT_REGIONS, max_year: int = EXTRACT_MAX_YEAR
+    spark: SparkSession,
+    root: str,
+    regions: Sequence[str] = EXTRACT_REGIONS,
+    max_year: int = EXTRACT_MAX_YEAR,
+    inputs: ImpactInputs | None = None,
 ) -> DataFrame:
     """Events of the listed regions starting no later than ``max_year``."""
-    inp = ImpactInputs(spark, root)
+    inp = inputs or ImpactInputs(spark, root)
     starts = inp.events().select("source_period", "model", "event_id", F.year("date_start").alias("year"))
     return (
         inp.shares()
@@ -170,10 +180,12 @@ def nth_per_group(
     root: str,
     regions: Sequence[str] = EXTRACT_REGIONS,
     positions: Sequence[int] = EXTRACT_POSITIONS,
+    inputs: ImpactInputs | None = None,
 ) -> DataFrame:
     """First, third and last representative event of listed regions by production-loss share."""
-    reps = representative_events(spark, root).where(F.col("mrio_region").isin(list(regions)))
-    loss = closest_year_impact(spark, root).select("source_period", "model", "event_id", "prodloss_share_ref")
+    inp = inputs or ImpactInputs(spark, root)
+    reps = representative_events(spark, root, inp).where(F.col("mrio_region").isin(list(regions)))
+    loss = closest_year_impact(spark, root, inputs=inp).select("source_period", "model", "event_id", "prodloss_share_ref")
     joined = reps.join(loss, ["source_period", "model", "event_id"], "left")
     picked = sampling.nth_per_group(joined, "mrio_region", "prodloss_share_ref", sampling.EVENT_KEY, positions)
     return picked.select("mrio_region", "position", "event_id", "prodloss_share_ref")

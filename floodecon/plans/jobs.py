@@ -101,11 +101,14 @@ def build_extracts(
     Returns one row per written extract with its row count.
     """
     base = out or run_dir(spark, "extracts")
+    inp = impact.ImpactInputs(spark, root)
     parts = {
-        "events_large": impact.subset_regions(spark, root, regions, max_year),
-        "events_small": impact.subset_regions(spark, root, small_regions, max_year),
-        "representatives_large": impact.nth_per_group(spark, root, regions, impact.EXTRACT_POSITIONS),
-        "representatives_small": impact.nth_per_group(spark, root, small_regions, impact.SMALL_EXTRACT_POSITIONS),
+        "events_large": impact.subset_regions(spark, root, regions, max_year, inputs=inp),
+        "events_small": impact.subset_regions(spark, root, small_regions, max_year, inputs=inp),
+        "representatives_large": impact.nth_per_group(spark, root, regions, impact.EXTRACT_POSITIONS, inputs=inp),
+        "representatives_small": impact.nth_per_group(
+            spark, root, small_regions, impact.SMALL_EXTRACT_POSITIONS, inputs=inp
+        ),
     }
     counts = []
     for name, df in parts.items():
