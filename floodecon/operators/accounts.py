@@ -136,14 +136,25 @@ def impacted_shares(panel: DataFrame, aff_sectors: Iterable[str]) -> DataFrame:
     )
 
 
+# A table id without its year: the family of tables whose years a wide panel lines up.
+FAMILY_PATTERN = r"^(.+)_[0-9]{4}_(.+)$"
+
+
 def wide_panel(panel: DataFrame, years: Iterable[int]) -> DataFrame:
-    """One row per (region, sector) and one column per (year, indicator), for export."""
+    """One row per table family, region and sector; one column per (year, indicator), for export.
+
+    A family is an edition at one aggregation (the table id without its year), so
+    editions that publish the same year never share a column.
+    """
     indicators = [
         "gva_native", "gva", "kstock_native", "kstock", "gva_share",
         "output_native", "output", "final_demand_native", "final_demand",
     ]
+    family = F.concat(
+        F.regexp_extract("table_id", FAMILY_PATTERN, 1), F.lit("_"), F.regexp_extract("table_id", FAMILY_PATTERN, 2)
+    )
     return (
-        panel.groupBy("region", "sector")
+        panel.groupBy(family.alias("family"), "region", "sector")
         .pivot("year", list(years))
         .agg(*[F.first(c, ignorenulls=True).alias(c) for c in indicators])
     )
