@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,10 +32,6 @@ def shared_dir(spark: SparkSession) -> str:
         if base:
             spark.sparkContext.setCheckpointDir(base)
             base = spark.sparkContext.getCheckpointDir()
-    if not base and spark.sparkContext.master.startswith("local"):
-        # In local mode the driver's disk is the one every task writes to.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="floodecon-"))
-        base = spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
@@ -49,6 +44,20 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/floodecon/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet below the shared folder and read it back.
+
+    Cuts lineage like a checkpoint, but keeps columns prunable and compressed. The folder
+    is new, and the session removes it when it ends.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared folder (never an executor-local one)."""
     shared_dir(df.sparkSession)

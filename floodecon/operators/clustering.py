@@ -9,31 +9,23 @@ components of the graph linking items at most ``eps`` apart:
   sphere. Points are bucketed into cubes of a 3-D grid on the unit sphere whose
   diagonal equals the chord of 50 km, so all points of one cube are linked; cube
   pairs are linked when any of their points are; the components of the cube graph
-  come from an iterative min-label search with pointer jumping, checkpointed each
-  round so lineage stays short.
+  come from :mod:`floodecon.operators.components`.
 """
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from floodecon.config import checkpoint
 from floodecon.functions import geo
+from floodecon.operators.components import connected_components
 
 DATE_EPS_DAYS = 4
 COORD_EPS_KM = 50.0
 SINGLE_ROW_LABEL = "u"
-MAX_ROUNDS = 64
-# Groups with at most this many occupied cubes are resolved inside one task (their size
-# is bounded by a region's area, not by the data volume); larger ones run the
-# distributed iterative search.
-LOCAL_COMPONENT_NODES = 200_000
 
 # Bits per axis of a cube id; offsets keep indices non-negative.
 _AXIS_BITS = 21
@@ -72,125 +64,6 @@ def _cube_id(ix: Column, iy: Column, iz: Column) -> Column:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, group: list[str], max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Component of every node: the smallest node id reachable within its group.
-
-    ``nodes`` has the group columns and ``node`` (long); ``edges`` has the group columns,
-    ``src`` and ``dst``. Each round takes the least label among neighbours, lets every
-    parent adopt its children's least label, and jumps pointers once; it stops when no
-    label changes, at which point labels are constant on components and equal to their
-    smallest id.
-    """
-    both = edges.select(*group, "src", "dst").unionByName(
-        edges.select(*group, F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).distinct()
-    both = checkpoint(both)
-    labels = checkpoint(nodes.select(*group, "node", F.col("node").alias("label")).distinct())
-    for _ in range(max_rounds):
-        nb = (
-            both.join(labels.withColumnRenamed("node", "src").withColumnRenamed("label", "src_label"), [*group, "src"])
-            .groupBy(*group, F.col("dst").alias("node"))
-            .agg(F.min("src_label").alias("nb_min"))
-        )
-        m = labels.join(nb, [*group, "node"], "left").select(
-            *group, "node", F.least(F.col("label"), F.coalesce("nb_min", F.col("label"))).alias("label")
-        )
-        hook = m.groupBy(*group, F.col("label").alias("node")).agg(F.min("label").alias("hook_min"))
-        hooked = m.join(hook, [*group, "node"], "left").select(
-            *group, "node", F.least(F.col("label"), F.coalesce("hook_min", F.col("label"))).alias("label")
-        )
-        parent = hooked.select(*group, F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = hooked.join(parent, [*group, "label"], "left").select(
-            *group, "node", F.coalesce("grand", F.col("label")).alias("label")
-        )
-        jumped = checkpoint(jumped)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), [*group, "node"])
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-
-
-def _union_find(src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(nodes, root of each node) of an undirected edge list, by vectorised hooking and jumping.
-
-    Parents only ever decrease, so no cycle forms; each pass hooks the larger root of
-    every edge whose ends differ onto the smaller one, then compresses all paths.
-    """
-    nodes = np.unique(np.concatenate([src, dst]))
-    s = np.searchsorted(nodes, src)
-    d = np.searchsorted(nodes, dst)
-    parent = np.arange(len(nodes))
-    while True:
-        ps, pd_ = parent[s], parent[d]
-        differ = ps != pd_
-        if not differ.any():
-            break
-        np.minimum.at(parent, np.maximum(ps, pd_)[differ], np.minimum(ps, pd_)[differ])
-        while True:
-            grand = parent[parent]
-            if (grand == parent).all():
-                break
-            parent = grand
-    return nodes, nodes[parent]
-
-
-def local_components(edges: DataFrame, group: list[str], tasks: int | None = None) -> DataFrame:
-    """Components of every group's graph; ``edges`` include a self-loop for every node.
-
-    Edges are hash-partitioned by group, so each group lies whole in one task; a task
-    resolves all of its groups with one vectorised union-find over (group, node) keys.
-    Returns the group columns, ``node`` and ``component`` (the node id of its root).
-    """
-    spark = edges.sparkSession
-    tasks = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    fields = [edges.schema[g] for g in group]
-    schema = T.StructType([*fields, T.StructField("node", T.LongType()), T.StructField("component", T.LongType())])
-
-    def run(batches):
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        n = len(pdf)
-        gid = pdf.groupby(group, sort=False, dropna=False).ngroup().to_numpy()
-        keys = pd.MultiIndex.from_arrays(
-            [np.concatenate([gid, gid]), np.concatenate([pdf["src"].to_numpy(), pdf["dst"].to_numpy()])]
-        )
-        codes, uniques = pd.factorize(keys)
-        _, roots = _union_find(codes[:n], codes[n:])
-        first = pd.Series(np.arange(n)).groupby(gid).first()
-        ug = uniques.get_level_values(0).to_numpy()
-        unode = uniques.get_level_values(1).to_numpy()
-        out = pdf.loc[first.loc[ug].to_numpy(), group].reset_index(drop=True)
-        out["node"] = unode
-        out["component"] = unode[roots]
-        yield out
-
-    return edges.select(*group, "src", "dst").repartition(tasks, *group).mapInPandas(run, schema)
-
-
-def components(nodes: DataFrame, edges: DataFrame, group: list[str], local_limit: int = LOCAL_COMPONENT_NODES) -> DataFrame:
-    """Component of every node per group: in one task for bounded groups, iteratively otherwise."""
-    sizes = nodes.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    large = sizes.where(F.col("_n") > local_limit).select(*group)
-    loops = nodes.select(*group, F.col("node").alias("src"), F.col("node").alias("dst"))
-    all_edges = edges.select(*group, "src", "dst").unionByName(loops)
-    if large.limit(1).count() == 0:
-        return local_components(all_edges, group)
-    large = checkpoint(large)
-    small_part = local_components(all_edges.join(F.broadcast(large), group, "left_anti"), group)
-    big_part = connected_components(
-        nodes.join(F.broadcast(large), group, "left_semi"), edges.join(F.broadcast(large), group, "left_semi"), group
-    )
-    return small_part.unionByName(big_part)
-
-
 def cluster_coords(
     rows: DataFrame, group: list[str], eps_km: float = COORD_EPS_KM
 ) -> DataFrame:
@@ -240,9 +113,9 @@ def cluster_coords(
         .select(*group, "src", "dst")
         .distinct()
     )
-    comps = components(cubes.select(*group, "node"), edges, group)
+    linked = connected_components(edges, group)
 
-    labelled = points.join(comps, [*group, "node"])
+    labelled = points.join(linked, [*group, "node"], "left").withColumn("component", F.coalesce("component", "node"))
     order = labelled.groupBy(*group, "component").agg(
         F.min("first_day").alias("d"), F.min("lon").alias("x"), F.min("lat").alias("y")
     )

@@ -5,9 +5,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
-import pytest
 
-from floodecon.operators import clustering
 from floodecon.plans import hazard
 
 
@@ -60,9 +58,7 @@ def _haversine(a, b):
     return 2 * 6371.0088 * math.asin(min(1.0, math.sqrt(h)))
 
 
-@pytest.mark.parametrize("local_limit", [clustering.LOCAL_COMPONENT_NODES, 0])
-def test_cluster_coords_matches_brute_force(spark, small, local_limit, monkeypatch):
-    monkeypatch.setattr(clustering, "LOCAL_COMPONENT_NODES", local_limit)
+def test_cluster_coords_matches_brute_force(spark, small):
     got = hazard.cluster_coords(spark, small).collect()
     groups = defaultdict(dict)
     for r in got:

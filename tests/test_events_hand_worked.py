@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from floodecon.functions import geo
-from floodecon.operators import clustering, events, sampling, spatial
+from floodecon.operators import clustering, components, events, sampling, spatial
 
 SQUARE = [[[{"x": 0.0, "y": 0.0}, {"x": 2.0, "y": 0.0}, {"x": 2.0, "y": 2.0}, {"x": 0.0, "y": 2.0}, {"x": 0.0, "y": 0.0}]]]
 POLY_SCHEMA = "polygon_id bigint, label string, geometry array<array<array<struct<x:double,y:double>>>>"
@@ -20,9 +20,9 @@ def test_date_clusters(spark):
     assert got == {0: 0, 4: 0, 8: 0, 13: 1}
 
 
-@pytest.mark.parametrize("local_limit", [clustering.LOCAL_COMPONENT_NODES, 0])
-def test_coordinate_clusters(spark, local_limit, monkeypatch):
-    monkeypatch.setattr(clustering, "LOCAL_COMPONENT_NODES", local_limit)
+@pytest.mark.parametrize("run_of_edges", [components.CONTRACT_EDGES, 1])
+def test_coordinate_clusters(spark, run_of_edges, monkeypatch):
+    monkeypatch.setattr(components, "CONTRACT_EDGES", run_of_edges)
     rows = [("g", 0, lon, 0.0) for lon in (0.0, 0.4, 0.8, 1.3)]
     rows += [("h", 0, 179.9, 0.0), ("h", 1, -179.9, 0.0)]
     rows += [("i", 5, 3.0, 3.0)]
@@ -35,6 +35,29 @@ def test_coordinate_clusters(spark, local_limit, monkeypatch):
     assert got[("j", 7.0)] == "0"
 
 
+def test_winding_chain_is_one_cluster(spark):
+    """Points 40 km apart on a line that winds back and forth over eight rows."""
+    chain = [(0.36 * (x if row % 2 == 0 else 30 - x), 1.08 * row) for row in range(8) for x in range(31)]
+    chain += [(0.36 * (30 if row % 2 == 0 else 0), 1.08 * row + step) for row in range(7) for step in (0.36, 0.72)]
+    rows = [("g", 3, lon, lat) for lon, lat in chain] + [("g", 1, 50.0, 50.0), ("g", 3, 40.0, 40.0)]
+    df = spark.createDataFrame(rows, "g string, day_n int, lon double, lat double")
+    got = {(r.lon, r.lat): r.coord_cluster for r in clustering.cluster_coords(df, ["g"]).collect()}
+    assert {got[p] for p in chain} == {"1"}  # numbered by earliest day, then smallest longitude
+    assert got[(50.0, 50.0)] == "0" and got[(40.0, 40.0)] == "2"
+
+
+def test_long_chain_converges_in_few_rounds(spark, monkeypatch):
+    monkeypatch.setattr(components, "_contract", lambda edges, group: edges.select("src", "dst"))
+    steps = []
+    star_step = components._star_step
+    monkeypatch.setattr(components, "_star_step", lambda *a: steps.append(1) or star_step(*a))
+    order = [(i * 263) % 601 for i in range(601)]  # a chain through the nodes in scattered order
+    edges = [(max(a, b), min(a, b)) for a, b in zip(order, order[1:])]
+    got = components.connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()
+    assert sorted(r.node for r in got) == list(range(1, 601)) and {r.component for r in got} == {0}
+    assert len(steps) <= 12
+
+
 def test_projection():
     import math
 

@@ -6,7 +6,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from floodecon.operators.clustering import _union_find
+from floodecon.operators.components import union_find
 
 edge_lists = st.lists(st.tuples(st.integers(0, 40), st.integers(0, 40)), min_size=1, max_size=80)
 
@@ -31,15 +31,8 @@ def _reference_components(edges):
 @given(edge_lists)
 @settings(max_examples=200, deadline=None)
 def test_union_find_equals_reference(edges):
-    src = np.array([a for a, _ in edges], dtype=np.int64) * 1_000_003
-    dst = np.array([b for _, b in edges], dtype=np.int64) * 1_000_003
-    nodes, roots = _union_find(src, dst)
-    got = {int(n): int(r) for n, r in zip(nodes, roots)}
-    ref = _reference_components([(a * 1_000_003, b * 1_000_003) for a, b in edges])
-    # Same partition of the nodes.
-    for a in ref:
-        for b in ref:
-            assert (got[a] == got[b]) == (ref[a] == ref[b])
+    roots = union_find(np.array([a for a, _ in edges]), np.array([b for _, b in edges]))
+    assert all(roots[node] == least for node, least in _reference_components(edges).items())
 
 
 @given(st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.sampled_from(["x", "y"]), st.integers(-50, 50)), min_size=1, max_size=40))
