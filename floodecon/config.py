@@ -44,18 +44,22 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/floodecon/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def temporary_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder as :func:`run_dir` gives, removed when the session ends."""
+    path = run_dir(spark, name)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return path
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet below the shared folder and read it back.
+    """Write ``df`` as Parquet to a temporary shared folder and read it back.
 
-    Cuts lineage like a checkpoint, but keeps columns prunable and compressed. The folder
-    is new, and the session removes it when it ends.
+    Cuts lineage like a checkpoint, but keeps columns prunable and compressed.
     """
-    spark = df.sparkSession
-    path = run_dir(spark, name)
+    path = temporary_dir(df.sparkSession, name)
     df.write.parquet(path)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
