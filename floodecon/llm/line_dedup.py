@@ -143,11 +143,15 @@ def shared_lines(index: LineIndex, keyed: DataFrame) -> DataFrame:
     return likely.join(shared, "key").groupBy("row").agg(F.collect_set("line").alias("lines"))
 
 
-def drop_shared_lines(documents: DataFrame, index: LineIndex | None = None, min_documents: int = 10) -> DataFrame:
+def drop_shared_lines(
+    documents: DataFrame, index: LineIndex | None = None, min_documents: int = 10, max_share: float = 1.0
+) -> DataFrame:
     """``documents`` without lines that the index finds in ``min_documents`` or more of them.
 
     Without an index, one is built from the documents themselves. Keeps all columns and
-    rows, replaces ``text``, and adds ``n_lines`` and ``n_dropped``.
+    rows, replaces ``text``, and adds ``n_lines`` and ``n_dropped``. A document that would
+    lose more than ``max_share`` of its lines stays whole: it is a copy, not a text with
+    boilerplate.
     """
     keyed = stored(documents.select(identity().alias("row"), line_keys("text").alias("keys")), "line-keys")
     if index is None:
@@ -159,6 +163,7 @@ def drop_shared_lines(documents: DataFrame, index: LineIndex | None = None, min_
     return (
         documents.withColumn("_row", identity())
         .join(found, "_row", "left")
+        .withColumn("_drop", F.when(F.size("_drop") <= max_share * F.size(lines), F.col("_drop")))
         .withColumns(
             {
                 "n_lines": F.size(lines).cast("long"),

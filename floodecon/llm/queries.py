@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodecon.config import checkpoint, stored, temporary_dir
-from floodecon.llm import classifier, line_dedup, near_duplicates, packing, token_files, weak_rules
+from floodecon.llm import bpe, classifier, digest, line_dedup, near_duplicates, packing, ppm, token_files, unigrams, weak_rules
 from floodecon.llm.tokens import tokenizer_path
 from floodecon.sources.tables import read_table
 
@@ -67,3 +67,31 @@ def pack_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     pieces = packing.cut(documents, tokenizer_path("byte_bpe_50k.json"), end_id=2, capacity=SEQUENCE_TOKENS)
     pieces = stored(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces")
     return packing.pack(pieces, SEQUENCE_TOKENS)
+
+
+def score_language(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log-probability of every document by byte contexts, beside a word-frequency baseline."""
+    where = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")  # documents read together form a part
+    documents = read_table(spark, sf_dir, "documents").select("doc_id", "text", where.alias("part"))
+    documents = documents.withColumn("held_out", classifier.held_out(F.col("doc_id"), 1)).withColumn("training", ~F.col("held_out"))
+    score = ppm.scorer(spark, ppm.train(documents.where("training")))
+    return unigrams.score(documents.withColumn("score", score("text"))).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def encode_words(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document's word-tokenizer ids and of the text they decode to."""
+    coded = bpe.round_trip(tokenizer_path("word_bpe_49k.json"))
+    documents = read_table(spark, sf_dir, "documents").select("doc_id", coded("text").alias("c"))
+    return documents.select(
+        "doc_id",
+        F.expr("octet_length(c.ids) div 4").alias("n_tokens"),
+        F.sha2("c.ids", 256).alias("ids_sha256"),
+        F.sha2("c.decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def fingerprint_edits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digest of every document and of an edited version, and how alike they and the next document are."""
+    return digest.compare_edited(read_table(spark, sf_dir, "documents"))

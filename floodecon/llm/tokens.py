@@ -40,6 +40,18 @@ def byte_letters() -> dict[int, int]:
     return {byte: byte for byte in printable} | {byte: 256 + k for k, byte in enumerate(hidden)}
 
 
+def slices(column: pa.Array) -> Iterator[list[str]]:
+    """A text column as lists of whole texts, each ended by its size; nulls are empty texts."""
+    held, size = [], 0
+    for text in column:
+        held.append(text.as_py() or "")
+        size += len(held[-1])
+        if size >= SLICE_CHARS:
+            yield held
+            held, size = [], 0
+    yield held
+
+
 class Encoder:
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already use every core
@@ -83,14 +95,8 @@ class Encoder:
 
     def encode(self, column: pa.Array) -> Iterator[bytes]:
         """Token ids of every text as little-endian 32-bit integers; a null is an empty text."""
-        held, size = [], 0
-        for text in column:
-            held.append(text.as_py() or "")
-            size += len(held[-1])
-            if size >= SLICE_CHARS:
-                yield from self._slice(held)
-                held, size = [], 0
-        yield from self._slice(held)
+        for texts in slices(column):
+            yield from self._slice(texts)
 
 
 @lru_cache(maxsize=2)
