@@ -26,6 +26,7 @@ from floodecon.llm.textblocks import Block
 
 ORDER = 5
 MAX_NODES = 1 << 20
+HELD_GRAMS = 2_000_000  # different grams that a task gathers before it passes them on
 SYMBOLS = 257
 EDGE = 0xFF  # surrounds every text; no byte of a text has this value
 
@@ -120,20 +121,21 @@ def train(texts: DataFrame) -> Trie:
     """Count the grams of every ``text`` and build their trie; no rows give a model without contexts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
+        held: list[tuple[np.ndarray, np.ndarray]] = []
 
-        def counted() -> pa.RecordBatch:
-            found, n = np.unique(np.concatenate(held), return_counts=True)
+        def merged() -> pa.RecordBatch:
+            found, at = np.unique(np.concatenate([keys for keys, _ in held]), return_inverse=True)
+            n = np.bincount(at, np.concatenate([n for _, n in held])).astype(np.int64)
             return pa.RecordBatch.from_pydict({"gram": found, "n": n})
 
         for batch in batches:
-            for block in textblocks.blocks(batch["text"]):
-                held.append(grams(block)[0])
-                if sum(map(len, held)) > 4 * textblocks.BLOCK_BYTES:
-                    yield counted()
+            for block in textblocks.blocks(batch["text"], textblocks.BLOCK_BYTES // 2):
+                held.append(np.unique(grams(block)[0], return_counts=True))
+                if sum(len(keys) for keys, _ in held) > HELD_GRAMS:
+                    yield merged()
                     held = []
         if held:
-            yield counted()
+            yield merged()
 
     counted = texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     orders = F.explode(F.sequence(F.lit(0), F.lit(ORDER))).alias("order")
