@@ -8,7 +8,9 @@ passes through the library's BPE model once per worker. Texts in which a cut cou
 
 from __future__ import annotations
 
+import gc
 import os
+import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
@@ -22,7 +24,7 @@ SLICE_CHARS = 2 << 20
 
 # What the byte-level pre-tokenizer takes for a word.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_WHOLE = regex.compile(r"\s (?:\s|\Z)|<\|")
+_WHOLE = re.compile(r" (?:\s|\Z)|<\|")
 
 
 def tokenizer_path(name: str) -> str:
@@ -52,51 +54,67 @@ def slices(column: pa.Array) -> Iterator[list[str]]:
     yield held
 
 
+class Chunks(dict):
+    """Ids of what follows a space up to the next one, encoded when first asked for."""
+
+    def __init__(self, model) -> None:
+        self.tokenize = model.tokenize
+        self.letters = {byte: letter for byte, letter in byte_letters().items() if byte != letter}
+        self.space = chr(byte_letters()[0x20])
+        self.pack = [struct.Struct(f"<{count}I").pack for count in range(64)]
+        self.words: dict[str, bytes] = {}  # ends of chunks and words within them
+
+    def ids(self, letters: str) -> bytes:
+        ids = [token.id for token in self.tokenize(letters)]
+        return self.pack[len(ids)](*ids) if len(ids) < len(self.pack) else np.array(ids, "<u4").tobytes()
+
+    def word(self, word: str) -> bytes:
+        if (known := self.words.get(word)) is None:
+            letters = word if word.isascii() else word.encode().decode("latin-1")
+            known = self.words[word] = self.ids(letters.translate(self.letters))
+        return known
+
+    def __missing__(self, chunk: str) -> bytes:
+        if chunk.isalpha():
+            letters = chunk if chunk.isascii() else chunk.encode().decode("latin-1").translate(self.letters)
+            found = self.ids(self.space + letters)
+        elif chunk[:-1].isalpha() and chunk[-1] in ".,:;!?":
+            found = self[chunk[:-1]] + self.word(chunk[-1])
+        else:
+            found = b"".join(map(self.word, WORD.findall(" " + chunk)))
+        self[chunk] = found
+        return found
+
+
 class Encoder:
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already use every core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.model = self.tokenizer.model
-        self.letters = {byte: letter for byte, letter in byte_letters().items() if byte != letter}
-        self.pack = [struct.Struct(f"<{count}I").pack for count in range(64)]
-        self.chunks: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.chunks = Chunks(self.tokenizer.model)
 
-    def _ids(self, word: str) -> bytes:
-        letters = word if word.isascii() else word.encode().decode("latin-1")
-        ids = [token.id for token in self.model.tokenize(letters.translate(self.letters))]
-        return self.pack[len(ids)](*ids) if len(ids) < len(self.pack) else np.array(ids, "<u4").tobytes()
+    def _encode(self, text: str) -> bytes:
+        if _WHOLE.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        first, *chunks = text.split(" ")
+        return b"".join([*map(self.chunks.word, WORD.findall(first)), *map(self.chunks.__getitem__, chunks)])
 
-    def _chunk(self, chunk: str) -> bytes:
-        if chunk[1:].isalpha():
-            return self._ids(chunk)
-        parts = []
-        for word in WORD.findall(chunk):
-            if (known := self.words.get(word)) is None:
-                known = self.words[word] = self._ids(word)
-            parts.append(known)
-        return b"".join(parts)
-
-    def _slice(self, texts: list[str]) -> Iterator[bytes]:
-        cut = [None if _WHOLE.search(text) else text.split(" ") for text in texts]
-        for known in (self.chunks, self.words):
-            if len(known) > CACHE_CHUNKS:
-                known.clear()
-        needed = set().union(*(chunks[1:] for chunks in cut if chunks))
-        for chunk in needed - self.chunks.keys():
-            self.chunks[chunk] = self._chunk(" " + chunk)
-        for text, chunks in zip(texts, cut, strict=True):
-            if chunks:
-                yield b"".join([self._chunk(chunks[0]), *map(self.chunks.__getitem__, chunks[1:])])
-            else:
-                yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def encode(self, column: pa.Array) -> Iterator[bytes]:
+    def encode(self, column: pa.Array) -> list[bytes]:
         """Token ids of every text as little-endian 32-bit integers; a null is an empty text."""
-        for texts in slices(column):
-            yield from self._slice(texts)
+        collecting = gc.isenabled()
+        gc.disable()  # caches only grow here, and searching them for cycles takes long
+        try:
+            out = []
+            for texts in slices(column):
+                for known in (self.chunks, self.chunks.words):
+                    if len(known) > CACHE_CHUNKS:
+                        known.clear()
+                out += map(self._encode, texts)
+            return out
+        finally:
+            if collecting:
+                gc.enable()
 
 
 @lru_cache(maxsize=2)
