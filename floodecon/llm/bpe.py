@@ -22,7 +22,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import functions as F
 
-from floodecon.llm.tokens import CACHE_CHUNKS, byte_letters, slices
+from floodecon.llm.tokens import byte_letters, growing, slices
 
 NEVER = np.iinfo(np.int64).max
 
@@ -59,7 +59,9 @@ class WordCodec:
         self.pair_keys, self.pair_ranks = keys[order], np.array([rank for rank, _ in self.merges.values()])[order]
         # Only tokens that merging can arrive at may be guessed.
         self.guesses = {text: i for text, i in self.ids.items() if self.merge(text) == [i]}
-        self.longest = max(map(len, self.guesses))
+        self.reach: dict[str, int] = {}  # length of the longest token by its first two letters
+        for text in self.guesses:
+            self.reach[text[:2]] = max(self.reach.get(text[:2], 1), len(text))
 
     def merge(self, word: str) -> list[int]:
         """Merge a word's letters step by step, the earliest learned pair first."""
@@ -79,9 +81,9 @@ class WordCodec:
 
     def guess(self, word: str) -> list[int]:
         """Cut a word into the longest tokens, from its start."""
-        known, out, start, last = self.guesses, [], 0, len(word) - 1
+        known, reach, out, start, last = self.guesses, self.reach, [], 0, len(word) - 1
         while (end := known.get(word[start:] + self.suffix)) is None:
-            stop = min(last, start + self.longest)
+            stop = min(last, start + reach.get(word[start : start + 2], 1))
             while (token := known.get(word[start:stop])) is None:
                 stop -= 1
             out.append(token)
@@ -127,13 +129,22 @@ class WordCodec:
         return guesses
 
     def _words(self, text: str) -> list[str]:
-        if not text.isascii():
+        if text.isascii():
+            text = text.lower()
+            if text.isalpha():
+                return [text]
+            if text[:-1].isalpha() and text[-1] in ".,:;!?":
+                return [text[:-1], text[-1]]
+        else:
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")  # lower-cased alike at a word's end
         found = self.word.findall(text.lower())
         return [(w if w.isascii() else w.encode().decode("latin-1")).translate(self.letters) for w in found]
 
     def _learn(self, chunks: list[str]) -> None:
-        parts = [[part if part in self.special else self._words(part) for part in self.split_special.split(chunk)] for chunk in chunks]
+        parts = [
+            [part if part in self.special else self._words(part) for part in self.split_special.split(chunk)] if "<|" in chunk else [self._words(chunk)]
+            for chunk in chunks
+        ]
         known = self.words
         if words := list({word for chunk in parts for part in chunk if isinstance(part, list) for word in part} - known.keys()):
             known.update((word, struct.pack(f"<{len(ids)}I", *ids)) for word, ids in zip(words, self.encode_words(words), strict=True))
@@ -142,12 +153,10 @@ class WordCodec:
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Token ids of whole texts as little-endian 32-bit integers."""
-        for known in (self.chunks, self.words):
-            if len(known) > CACHE_CHUNKS:
-                known.clear()
         cut = [text.split(" ") for text in texts]  # words never span a space
-        if new := list(set().union(*cut) - self.chunks.keys()):
-            self._learn(new)
+        with growing(self.chunks, self.words):
+            if new := list(set().union(*cut) - self.chunks.keys()):
+                self._learn(new)
         for chunks in cut:
             yield b"".join(map(self.chunks.__getitem__, chunks))
 

@@ -13,6 +13,7 @@ import os
 import re
 import struct
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
@@ -54,6 +55,21 @@ def slices(column: pa.Array) -> Iterator[list[str]]:
     yield held
 
 
+@contextmanager
+def growing(*caches: dict) -> Iterator[None]:
+    """Fill caches without searching them for reference cycles, which takes long; empty those too full."""
+    for known in caches:
+        if len(known) > CACHE_CHUNKS:
+            known.clear()
+    collecting = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if collecting:
+            gc.enable()
+
+
 class Chunks(dict):
     """Ids of what follows a space up to the next one, encoded when first asked for."""
 
@@ -102,19 +118,11 @@ class Encoder:
 
     def encode(self, column: pa.Array) -> list[bytes]:
         """Token ids of every text as little-endian 32-bit integers; a null is an empty text."""
-        collecting = gc.isenabled()
-        gc.disable()  # caches only grow here, and searching them for cycles takes long
-        try:
-            out = []
-            for texts in slices(column):
-                for known in (self.chunks, self.chunks.words):
-                    if len(known) > CACHE_CHUNKS:
-                        known.clear()
+        out = []
+        for texts in slices(column):
+            with growing(self.chunks, self.chunks.words):
                 out += map(self._encode, texts)
-            return out
-        finally:
-            if collecting:
-                gc.enable()
+        return out
 
 
 @lru_cache(maxsize=2)
