@@ -115,25 +115,6 @@ def contains(geometry: Column, px: Column, py: Column) -> Column:
     return F.exists(geometry, part_contains)
 
 
-def distance_to_geometry(geometry: Column, px: Column, py: Column) -> Column:
-    """Least Euclidean distance from (px, py) to any ring edge of the geometry."""
-
-    def seg_distance(ring: Column, i: Column) -> Column:
-        a, b = _vertex(ring, i), _next_vertex(ring, i)
-        dx, dy = b["x"] - a["x"], b["y"] - a["y"]
-        len2 = dx * dx + dy * dy
-        t = F.when(len2 == 0, F.lit(0.0)).otherwise(
-            F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.try_divide((px - a["x"]) * dx + (py - a["y"]) * dy, len2)))
-        )
-        qx, qy = a["x"] + t * dx, a["y"] + t * dy
-        return F.sqrt((px - qx) * (px - qx) + (py - qy) * (py - qy))
-
-    def ring_min(ring: Column) -> Column:
-        return F.array_min(F.transform(_edges(ring), lambda i: seg_distance(ring, i)))
-
-    return F.array_min(F.transform(F.flatten(geometry), ring_min))
-
-
 def bounding_box(geometry: Column) -> dict[str, Column]:
     """Extremes over all vertices of all rings."""
     verts = F.flatten(F.flatten(geometry))

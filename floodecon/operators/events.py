@@ -108,17 +108,3 @@ def select_period(events: DataFrame, start: int, end: int) -> DataFrame:
     lo = F.lit(f"{start:04d}-01-01").cast("date")
     hi = F.lit(f"{end:04d}-12-31").cast("date")
     return events.where((F.col("date_start") >= lo) & (F.col("date_start") <= hi))
-
-
-def period_slices(events: DataFrame, slices=PERIOD_SLICES) -> DataFrame:
-    """One row per event and standard slice its start year falls in, in one pass.
-
-    Each row carries the list of slices and keeps those that hold its start year, so
-    an event can fall in two slices or none without scanning the events again.
-    """
-    year = F.year("date_start")
-    options = F.array(
-        *[F.struct(F.lit(a).alias("lo"), F.lit(b).alias("hi"), F.lit(f"{a}-{b}").alias("name")) for a, b in slices]
-    )
-    hits = F.filter(options, lambda s: (year >= s["lo"]) & (year <= s["hi"]))
-    return events.withColumn("_s", F.explode(hits)).withColumn("slice", F.col("_s.name")).drop("_s")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from floodecon.config import checkpoint
 from floodecon.operators import accounts, iotable
 from floodecon.sources import sheets as sheet_source
-from floodecon.sources.concordance import concordance
+from floodecon.sources.concordance import concordance, validate_concordance
 from floodecon.sources.tables import read_table
 
 # Sectors whose capital a flood damages directly, by default: farming, the
@@ -79,8 +79,8 @@ def clip_final_demand(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_total_demand(spark: SparkSession, root: str) -> DataFrame:
-    """Final demand without the aggregate total-demand column group."""
-    return iotable.drop_total_demand(IOInputs(spark, root).y_repaired())
+    """Final demand without the aggregate total-demand column group, repaired after that group is gone."""
+    return iotable.repair_negative_demand(iotable.drop_total_demand(IOInputs(spark, root).y))
 
 
 def gross_output(spark: SparkSession, root: str) -> DataFrame:
@@ -260,11 +260,6 @@ def leontief_inverse(spark: SparkSession, root: str) -> DataFrame:
     return _inverse(spark, root, "leontief")[0]
 
 
-def leontief_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per table: rounds, convergence and residual max |L (I - A) - I| of the Leontief inverse."""
-    return _inverse(spark, root, "leontief")[1]
-
-
 def ghosh_inverse(spark: SparkSession, root: str) -> DataFrame:
     """Supply-driven inverse G = (I - B)^-1 of every table whose series converges."""
     return _inverse(spark, root, "ghosh")[0]
@@ -277,20 +272,15 @@ def output_multipliers(spark: SparkSession, root: str) -> DataFrame:
     return algebra.multipliers(leontief_inverse(spark, root))
 
 
-# The publisher's rest-of-world sub-regions and the single region they merge into.
-REST_OF_WORLD_PARTS = ("WA", "WE", "WF", "WL", "WM")
-REST_OF_WORLD = "ROW"
-
+def merge_rest_of_world(spark: SparkSession, root: str, mapping: str = "rest_of_world") -> DataFrame:
+    """Intermediate flows with the sub-regions that a concordance lists merged on both axes.
 
-def merge_rest_of_world(
-    spark: SparkSession, root: str, parts: Iterable[str] = REST_OF_WORLD_PARTS, target: str = REST_OF_WORLD
-) -> DataFrame:
-    """Intermediate flows with the rest-of-world sub-regions merged into one region on both axes.
-
-    Tables without those sub-regions come out unchanged; totals are conserved.
+    Without a region concordance of that name, and for tables without its regions, flows
+    come out unchanged. Totals are conserved.
     """
-    m = spark.createDataFrame([(p, target) for p in parts], "original string, target string")
-    return iotable.aggregate_labels(IOInputs(spark, root).z, m, ["src_region", "dst_region"], iotable.Z_KEY)
+    names = read_table(spark, root, "region_concordance").where(F.col("mapping") == mapping)
+    names = validate_concordance(names, mapping)
+    return iotable.aggregate_labels(IOInputs(spark, root).z, names, ["src_region", "dst_region"], iotable.Z_KEY)
 
 
 def build_regional_accounts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

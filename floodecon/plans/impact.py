@@ -123,10 +123,12 @@ def closest_year_impact(
     return impact.closest_year_impact(inp.events(), by_year, years[0], years[-1], ref_year, loss)
 
 
-def capital_shares(spark: SparkSession, root: str, inputs: ImpactInputs | None = None) -> DataFrame:
-    """Non-null capital damage shares of all events, the input of the sampling queries."""
+def capital_shares(
+    spark: SparkSession, root: str, inputs: ImpactInputs | None = None, column: str = "capital_share"
+) -> DataFrame:
+    """Events with a capital damage share, or another one, the input of the sampling queries."""
     inp = inputs or ImpactInputs(spark, root)
-    return checkpoint(inp.shares().where(F.col("capital_share").isNotNull()))
+    return checkpoint(inp.shares().where(F.col(column).isNotNull()))
 
 
 def group_percentiles(spark: SparkSession, root: str) -> DataFrame:
@@ -143,10 +145,12 @@ def ceiling_match(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def representative_events(spark: SparkSession, root: str, inputs: ImpactInputs | None = None) -> DataFrame:
-    """Per region, events at the minimum, ten percentiles and maximum of capital share."""
-    reps = sampling.representative_events(capital_shares(spark, root, inputs), "mrio_region", "capital_share")
-    return reps.select("mrio_region", "class", "source_period", "model", "event_id", "capital_share").orderBy(
+def representative_events(
+    spark: SparkSession, root: str, inputs: ImpactInputs | None = None, column: str = "capital_share"
+) -> DataFrame:
+    """Per region, events at the minimum, ten percentiles and maximum of capital share, or another share."""
+    reps = sampling.representative_events(capital_shares(spark, root, inputs, column), "mrio_region", column)
+    return reps.select("mrio_region", "class", "source_period", "model", "event_id", column).orderBy(
         "mrio_region", "class"
     )
 

@@ -80,12 +80,12 @@ def build_event_catalogue(
 
 
 def build_representatives(
-    spark: SparkSession, root: str, cap: float = DEFAULT_CAP, out: str | None = None
+    spark: SparkSession, root: str, cap: float = DEFAULT_CAP, out: str | None = None, column: str = "capital_share"
 ) -> DataFrame:
-    """Representative events per region by capital share, then those at or below the cap."""
+    """Representative events per region by a damage share, then those at or below the cap."""
     base = out or run_dir(spark, "representatives")
-    reps = impact.representative_events(spark, root)
-    return _store(reps.where(F.col("capital_share") <= cap), base, "representatives")
+    reps = impact.representative_events(spark, root, column=column)
+    return _store(reps.where(F.col(column) <= cap), base, "representatives")
 
 
 def build_extracts(

@@ -29,6 +29,9 @@ FULL_REGIONS = "full_regions"
 # Number of label cells before the first value cell of every data line.
 LABEL_CELLS = 3
 
+# Final-demand categories: the square block ends where the column labels turn to these.
+DEMAND_CATEGORIES = ("households", "government", "capital formation", "inventory change")
+
 # A join side with more header rows than this is shuffled instead of broadcast.
 HEADER_BROADCAST_TABLES = 256
 
@@ -83,6 +86,7 @@ def parse_sheets(sheets: DataFrame) -> ParsedSheets:
             ident["year"].alias("year"),
             "n",
             F.size("h_region").alias("width"),
+            F.size(F.filter(F.slice("h_sector", LABEL_CELLS + 1, F.size("h_sector") - LABEL_CELLS - 1), lambda c: ~c.isin(*DEMAND_CATEGORIES))).alias("flow_columns"),
             "h_region",
             "h_sector",
         )
@@ -186,9 +190,9 @@ def parse_sheets(sheets: DataFrame) -> ParsedSheets:
 def square_check(parsed: ParsedSheets) -> DataFrame:
     """Per table: is the intermediate block square, its columns the same industries as its rows?
 
-    The block is taken as the ``n`` columns after the labels, ``n`` being the number of
-    data lines. It is square when those columns name exactly the data lines' industries
-    and the next column does not name one more industry.
+    Its width is the number of columns before the total that no final-demand category
+    labels. It is square when there are as many data lines and the columns name exactly
+    the data lines' industries, so a sheet that lost a line is not.
     """
     ind = parsed.industries.select("table_id", "region", "sector").distinct()
     matched = (
@@ -196,17 +200,12 @@ def square_check(parsed: ParsedSheets) -> DataFrame:
         .groupBy("table_id")
         .agg(F.countDistinct("region", "sector").alias("matched"))
     )
-    spill = (
-        parsed.fd_header.join(ind, ["table_id", "region", "sector"], "left_semi")
-        .select("table_id", F.lit(True).alias("wider"))
-    )
     return (
         parsed.tables.join(matched, "table_id", "left")
-        .join(spill, "table_id", "left")
         .select(
             "table_id",
             "n",
             F.coalesce("matched", F.lit(0)).alias("matched"),
-            ((F.coalesce("matched", F.lit(0)) == F.col("n")) & F.col("wider").isNull()).alias("square"),
+            ((F.coalesce("matched", F.lit(0)) == F.col("n")) & (F.col("flow_columns") == F.col("n"))).alias("square"),
         )
     )

@@ -87,7 +87,7 @@ class _DistinctRecordsWriter:
             .agg(F.min("ingested_at").alias("ingested_at"))
             .withColumn("year", F.year("date"))
         )
-        fresh = fresh.cache()
+        new = fresh = fresh.cache()
         touched = [(r.period, r.year) for r in fresh.select("period", "year").distinct().collect()]
         records = f"{self.store}/records"
         try:
@@ -99,10 +99,11 @@ class _DistinctRecordsWriter:
         if have and touched:
             wanted = spark.createDataFrame(touched, "period string, year int")
             earlier = stored.where(F.col("batch_id") < batch_id).join(F.broadcast(wanted), ["period", "year"], "left_semi")
-            a, b = fresh.alias("a"), earlier.select(*RECORD_KEY).alias("b")
-            fresh = a.join(b, _null_safe_key(a, b, RECORD_KEY), "left_anti")
+            a, b = fresh.alias("a"), earlier.select(*RECORD_KEY, "ingested_at").alias("b")
+            known = _null_safe_key(a, b, RECORD_KEY) & (b["ingested_at"] <= a["ingested_at"])
+            new = a.join(b, known, "left_anti")  # an earlier copy of a stored record counts as new
         (
-            fresh.select(*RECORD_COLUMNS, "year")
+            new.select(*RECORD_COLUMNS, "year")
             .withColumn("batch_id", F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -126,7 +127,10 @@ def land_cells(spark: SparkSession, landing: str, store: str, checkpoint: str, f
 
 
 def read_records(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.schema(schemas.LANDED_RECORDS).parquet(f"{store.rstrip('/')}/records").select(*RECORD_COLUMNS)
+    """The distinct landed records, each with the earliest landing time among its copies."""
+    stored = spark.read.schema(schemas.LANDED_RECORDS).parquet(f"{store.rstrip('/')}/records")
+    keys = [c for c in RECORD_COLUMNS if c != "ingested_at"]
+    return stored.groupBy(*keys).agg(F.min("ingested_at").alias("ingested_at")).select(*RECORD_COLUMNS)
 
 
 class _WindowVersionsWriter:

@@ -9,11 +9,9 @@ from floodecon.plans import quality, storage
 
 
 def test_missing_counts(spark):
-    complete = spark.createDataFrame([(1, 4), (2, 5), (3, 6)], "col1 long, col2 long")
-    assert [r.n_missing for r in quality.missing_counts(complete).collect()] == [0, 0]
-    gap = spark.createDataFrame([(1.0, 4), (float("nan"), 5), (None, 6)], "col1 double, col2 long")
-    rows = quality.missing_counts(gap).collect()
-    assert [(r.column, r.n_missing, r.n_rows) for r in rows] == [("col1", 2, 3), ("col2", 0, 3)]
+    cells = [(2.0, 10.0, "r1"), (float("nan"), None, "r1"), (50.0, 0.0, "")]
+    rows = quality.missing_counts(spark.createDataFrame(cells, "return_period double, pop double, run string")).collect()
+    assert [(r.column, r.n_missing, r.n_rows) for r in rows] == [("return_period", 1, 3), ("pop", 1, 3), ("run", 0, 3)]
 
 
 def test_strict_null_audit_raises_on_the_stored_cells(spark, small):

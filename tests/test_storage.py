@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ from floodecon.sources import datasets
 
 def test_dataset_round_trip(spark):
     base = run_dir(spark, "test-datasets")
-    df = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "col1 long, col2 string")
+    cells = [(dt.date(1999, 2, 28), 4.5, dt.datetime(2021, 3, 1, 6)), (dt.date(2070, 12, 31), None, None)]
+    df = spark.createDataFrame(cells, "date date, pop double, ingested_at timestamp")
     meta = datasets.write_dataset(df, f"{base}/small", "small")
     assert set(meta) == {"last_updated", "file", "engine_version", "format_version"}
     back, side = datasets.read_dataset(spark, f"{base}/small")
@@ -61,3 +64,42 @@ def test_identity_mismatches(spark):
     )
     rows = storage.identity_mismatches(cat).collect()
     assert [(r.field, r.stored, r.parsed) for r in rows] == [("year", "2000", "2001")]
+
+
+SHEET = [  # a made-up table of two industries in each of two regions
+    ["", "", "", "A", "A", "B", "B", "A", "B", "TOTAL"],
+    ["region", "sector", "note", "farm", "shop", "farm", "shop", "households", "households", "total output"],
+    ["A", "farm", "", "1", "2", "3", "4", "5", "6", "21"],
+    ["A", "shop", "", "1", "", "1", "1", "5", "", "8"],
+    ["B", "farm", "", "1", "1", "1", "1", "-9", "5", "0"],
+    ["B", "shop", "", "1", "1", "1", "1", "5", "5", "14"],
+    ["source", "made up", ""],
+]
+
+
+def _folder(spark, small, sheets):
+    """A table folder with the given sheets, by table name, and the stored editions."""
+    root = run_dir(spark, "test-sheets")
+    rows = [(name, i, line) for name, lines in sheets.items() for i, line in enumerate(lines)]
+    spark.createDataFrame(rows, "table_name string, line_no int, cells array<string>").write.parquet(f"{root}/io_sheets.parquet")
+    spark.read.parquet(f"{small}/io_editions.parquet").write.parquet(f"{root}/io_editions.parquet")
+    return root
+
+
+def test_a_sheet_that_lost_a_line_is_rejected_once(spark, small):
+    name = spark.read.parquet(f"{small}/io_editions.parquet").first().basename
+    root = _folder(spark, small, {f"{name}-2001": SHEET, f"{name}-2002": [*SHEET[:5], SHEET[6]]})
+    path = run_dir(spark, "test-store")
+    stored = f"{name}_2001_full_sectors_full_regions"
+    for _ in range(2):
+        report = storage.write_io_table(spark, root, store=path).collect()
+        assert [(r.table_id, r.n_flows, r.n_demand) for r in report] == [(stored, 15, 6)]
+    rejected = spark.read.parquet(storage.IOStore(spark, path).part("io_rejected")).collect()
+    assert [r.table_id for r in rejected] == [f"{name}_2002_full_sectors_full_regions"]
+
+
+def test_a_table_without_flows_is_listed(spark, small):
+    name = spark.read.parquet(f"{small}/io_editions.parquet").first().basename
+    idle = [line if i < 2 or i > 5 else [*line[:3], *[""] * 7] for i, line in enumerate(SHEET)]
+    rows = storage.scan_io_collection(spark, _folder(spark, small, {f"{name}-2001": SHEET, f"{name}-2002": idle})).collect()
+    assert sorted((r.year, r.n_flows) for r in rows) == [(2001, 15), (2002, 0)]
