@@ -157,19 +157,19 @@ def drop_shared_lines(
     if index is None:
         index = revise(empty_index(documents.sparkSession, min_documents), keyed, 1)
     found = shared_lines(index, keyed.dropDuplicates(["row"])).select(F.col("row").alias("_row"), F.col("lines").alias("_drop"))
-    lines = F.split(F.coalesce("text", F.lit("")), "\n")
-    stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_drop")
-    kept = F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "\n")
+    stay = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_drop")
+    kept = F.array_join(F.transform(stay, lambda i: F.get("_lines", i)), "\n")
     return (
         documents.withColumn("_row", identity())
         .join(found, "_row", "left")
-        .withColumn("_drop", F.when(F.size("_drop") <= max_share * F.size(lines), F.col("_drop")))
+        .withColumn("_lines", F.split(F.coalesce("text", F.lit("")), "\n"))
+        .withColumn("_drop", F.when(F.size("_drop") <= max_share * F.size("_lines"), F.col("_drop")))
         .withColumns(
             {
-                "n_lines": F.size(lines).cast("long"),
+                "n_lines": F.size("_lines").cast("long"),
                 "n_dropped": F.coalesce(F.size("_drop"), F.lit(0)).cast("long"),
                 "text": F.when(F.col("_drop").isNull(), F.coalesce("text", F.lit(""))).otherwise(kept),
             }
         )
-        .drop("_row", "_drop")
+        .drop("_row", "_drop", "_lines")
     )
