@@ -39,7 +39,7 @@ class WordCodec:
         self.word = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.letters = {byte: letter for byte, letter in byte_letters().items() if byte != letter}
         names = {i: text for text, i in (self.ids | special).items()}
-        self.names = [names.get(i, "") for i in range(max(names) + 1)]
+        self.names = [names.get(i, "").encode() for i in range(max(names) + 1)]
         self.chunks: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
         self._load_merges([pair if isinstance(pair, list) else pair.split(" ") for pair in spec["model"]["merges"]])
@@ -118,7 +118,7 @@ class WordCodec:
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """Token ids of words given in byte letters."""
         guesses = [self.guess(word) for word in words]
-        lengths = np.array([len(g) for g in guesses])
+        lengths = np.array([len(g) for g in guesses], np.int64)
         flat = np.array([i for g in guesses for i in g], np.int64)
         owner = np.repeat(np.arange(len(words)), lengths)
         seams = np.flatnonzero(owner[1:] == owner[:-1])
@@ -141,15 +141,20 @@ class WordCodec:
         return [(w if w.isascii() else w.encode().decode("latin-1")).translate(self.letters) for w in found]
 
     def _learn(self, chunks: list[str]) -> None:
-        parts = [
-            [part if part in self.special else self._words(part) for part in self.split_special.split(chunk)] if "<|" in chunk else [self._words(chunk)]
-            for chunk in chunks
-        ]
+        plain = {chunk: self._words(chunk) for chunk in chunks if "<|" not in chunk}
         known = self.words
-        if words := list({word for chunk in parts for part in chunk if isinstance(part, list) for word in part} - known.keys()):
-            known.update((word, struct.pack(f"<{len(ids)}I", *ids)) for word, ids in zip(words, self.encode_words(words), strict=True))
-        for chunk, found in zip(chunks, parts, strict=True):
-            self.chunks[chunk] = b"".join(self.special[p] if isinstance(p, str) else b"".join(map(known.__getitem__, p)) for p in found)
+        if words := list(set().union(*plain.values()) - known.keys()):
+            for word, ids in zip(words, self.encode_words(words), strict=True):
+                known[word] = struct.pack(f"<{len(ids)}I", *ids)
+        for chunk, found in plain.items():
+            self.chunks[chunk] = known[found[0]] if len(found) == 1 else b"".join(map(known.__getitem__, found))
+        for chunk in chunks:
+            if chunk not in plain:  # may hold special tokens
+                self.chunks[chunk] = b"".join(map(self._part, self.split_special.split(chunk)))
+
+    def _part(self, text: str) -> bytes:
+        ids = [i for word in self.encode_words(self._words(text)) for i in word] if text not in self.special else []
+        return self.special.get(text) or struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Token ids of whole texts as little-endian 32-bit integers."""
@@ -162,7 +167,10 @@ class WordCodec:
 
     def decode(self, ids: bytes) -> str:
         """The tokens' texts with a space between each two; special tokens are kept."""
-        return " ".join(map(self.names.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        return self.decode_bytes(ids).decode()
+
+    def decode_bytes(self, ids: bytes) -> bytes:
+        return b" ".join(map(self.names.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 @lru_cache(maxsize=1)
@@ -182,6 +190,6 @@ def round_trip(path: str):
         coder, ids = codec(path), []
         for texts in slices(text):
             ids += coder.encode(texts)
-        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(coder.decode, ids), pa.string())], ["ids", "decoded"])
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(coder.decode_bytes, ids), pa.string())], ["ids", "decoded"])
 
     return both

@@ -24,7 +24,7 @@ STRIPE_BYTES = 16 << 20
 ORC_OPTIONS = {
     "orc.bloom.filter.columns": "doc_id",
     "orc.bloom.filter.fpp": "0.01",
-    "compression": "lz4",  # run-length encoded ids hardly compress further
+    "compression": "none",  # run-length encoded ids hardly compress further
     "orc.create.index": "true",
     "orc.row.index.stride": str(ROW_GROUP),
     "orc.stripe.size": str(STRIPE_BYTES),

@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 
-CACHE_CHUNKS = 600_000
+CACHE_CHUNKS = 700_000
 SLICE_CHARS = 2 << 20
 
 # What the byte-level pre-tokenizer takes for a word.
