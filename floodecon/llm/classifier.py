@@ -19,7 +19,7 @@ from floodecon.llm import textblocks
 from floodecon.llm.textblocks import Block, mix
 
 WEIGHT_BITS = 20
-MAX_TRAINING_TEXTS = 10_000  # bound on the labelled texts that one model is fitted to
+MAX_TRAINING_TEXTS = 6_000  # bound on the labelled texts that one model is fitted to
 EPOCHS = 4
 LEARNING_RATE = 1.0
 L1, L2 = 0.0, 1.0

@@ -129,7 +129,7 @@ def train(texts: DataFrame) -> Trie:
             return pa.RecordBatch.from_pydict({"gram": found, "n": n})
 
         for batch in batches:
-            for block in textblocks.blocks(batch["text"], textblocks.BLOCK_BYTES // 2):
+            for block in textblocks.blocks(batch["text"], textblocks.BLOCK_BYTES):
                 held.append(np.unique(grams(block)[0], return_counts=True))
                 if sum(len(keys) for keys, _ in held) > HELD_GRAMS:
                     yield merged()
@@ -156,7 +156,7 @@ def scorer(spark, model: Trie):
     @F.arrow_udf("double")
     def score(text: pa.Array) -> pa.Array:
         out = [np.zeros(0)]
-        for block in textblocks.blocks(text, textblocks.BLOCK_BYTES // 2):
+        for block in textblocks.blocks(text, textblocks.BLOCK_BYTES):
             packed, bounds = grams(block)
             out.append(np.add.reduceat(shared.value.log10(packed), bounds[:-1]))
         return pa.array(np.concatenate(out))
