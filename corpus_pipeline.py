@@ -23,8 +23,10 @@ def classify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def apply_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that pass the hard rule and are probably good by the votes of the others."""
-    counted = stored(weak_rules.counts(docs), "rule-counts")
-    return weak_rules.judge(counted).where("kept").select(docs.columns)
+    rows = docs.select(line_dedup.identity().alias("_row"), "text")
+    counted = stored(weak_rules.counts(rows).drop("text"), "rule-counts")
+    rejected = stored(weak_rules.judge(counted).where("not kept").select("_row").distinct(), "rejected")
+    return docs.withColumn("_row", line_dedup.identity()).join(rejected, "_row", "left_anti").select(docs.columns)
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
