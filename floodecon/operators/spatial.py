@@ -1,8 +1,8 @@
 """Spatial joins of flooded points to polygon layers, planned as grid equi-joins.
 
-Each polygon is copied into the grid cells its bounding box touches, each point keys
-into one cell, and the equi-join on the cell id keeps the candidate pairs few; the
-exact test (even-odd rule with a boundary check, or point-to-edge distance) runs on
+Each polygon's id is listed under the grid cells its bounding box touches, each point keys
+into one cell, and the equi-join on the cell id keeps the candidate pairs few; outlines
+join the candidates by id, so none is copied per cell. The exact test (even-odd rule with a boundary check, or point-to-edge distance) runs on
 the candidates only. Joins work on *distinct* points, which are bounded by the hazard
 grid however many cell-days arrive; results join back to the cell-days afterwards.
 """
@@ -55,14 +55,14 @@ def join_within(points: DataFrame, polygons: DataFrame, attrs: Iterable[str], ce
     a boundary is not contained; overlapping polygons give several rows.
     """
     attrs = list(attrs)
-    cells = broadcast_if_small(
-        polygon_cells(polygons.select("polygon_id", "geometry", *attrs), cell_deg), POLYGON_CELL_ROWS
-    )
+    shapes = polygons.select("polygon_id", "geometry", *attrs)
+    cells = polygon_cells(shapes, cell_deg).select("polygon_id", "cx", "cy").distinct()
     keyed = points.select(
         "lon", "lat", F.floor(F.col("lon") / cell_deg).cast("long").alias("cx"), F.floor(F.col("lat") / cell_deg).cast("long").alias("cy")
     )
     hits = (
-        keyed.join(cells, ["cx", "cy"])
+        keyed.join(broadcast_if_small(cells, POLYGON_CELL_ROWS), ["cx", "cy"])
+        .join(shapes, "polygon_id")  # outlines differ in size too much to be broadcast by their number
         .where(geo.contains(F.col("geometry"), F.col("lon"), F.col("lat")))
         .select("lon", "lat", "polygon_id", *attrs)
     )

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from floodecon.config import broadcast_if_small, checkpoint
+from floodecon.config import broadcast_if_small, checkpoint, stored
 from floodecon.operators import clustering, events, spatial
 from floodecon.sources.floods import tagged_cells
 from floodecon.sources.tables import read_table
@@ -90,18 +90,20 @@ class FloodInputs:
         lookup = broadcast_if_small(self.regions.select("lon", "lat", "mrio_region"), POINT_BROADCAST_ROWS)
         return self.cells.join(lookup, ["lon", "lat"], "left")
 
+    @cached_property
     def regional_cells(self) -> DataFrame:
+        """Cell rows within a region; stored once, as clustering and the roll-ups all read them."""
         cells = self.cells_with_region().where(F.col("mrio_region").isNotNull())
         if self.keys is not None:
-            cells = cells.join(F.broadcast(self.keys.select(*RUN_KEYS)), RUN_KEYS, "left_semi")
-        return cells
+            cells = cells.join(broadcast_if_small(self.keys.select(*RUN_KEYS)), RUN_KEYS, "left_semi")
+        return stored(cells.select(*RUN_KEYS, "date", "day_n", "lon", "lat", "return_period", "dmg", "pop"), "regional-cells")
 
     @cached_property
     def date_clusters(self) -> DataFrame:
-        return checkpoint(clustering.cluster_dates(self.regional_cells(), RUN_KEYS))
+        return checkpoint(clustering.cluster_dates(self.regional_cells, RUN_KEYS))
 
     def clustered_rows(self) -> DataFrame:
-        return self.regional_cells().join(self.date_clusters, [*RUN_KEYS, "day_n"])
+        return self.regional_cells.join(self.date_clusters, [*RUN_KEYS, "day_n"])
 
     @cached_property
     def coord_clusters(self) -> DataFrame:
@@ -115,12 +117,12 @@ class FloodInputs:
             "event_id", events.event_id(F.col("model"), F.col("mrio_region"), F.col("date_cluster"), F.col("coord_cluster"))
         )
 
-    def unprotected(self) -> DataFrame:
+    def unprotected(self, cells: DataFrame) -> DataFrame:
         lookup = broadcast_if_small(self.protection.select("lon", "lat", "protection_level"), POINT_BROADCAST_ROWS)
-        return spatial.drop_protected(self.cell_events(), lookup)
+        return spatial.drop_protected(cells, lookup)
 
     def rollup_cells(self) -> DataFrame:
-        return events.rollup_cells(self.unprotected(), self.mrio)
+        return events.rollup_cells(self.unprotected(self.cell_events()), self.mrio)
 
     @cached_property
     def rollup_events(self) -> DataFrame:
@@ -187,7 +189,7 @@ def join_cardinality_audit(spark: SparkSession, root: str, mrio: str = DEFAULT_M
 def drop_protected(spark: SparkSession, root: str) -> DataFrame:
     """Tagged cell rows not shielded by their protection level, with the level."""
     fi = FloodInputs(spark, root)
-    return spatial.drop_protected(fi.cells, fi.protection).select(
+    return fi.unprotected(fi.cells).select(
         "model", "period", "date", "lon", "lat", "return_period", "dmg", "pop", "protection_level", "protected"
     )
 
@@ -263,8 +265,8 @@ def select_period(spark: SparkSession, root: str, out: str | None = None) -> Dat
         name = f"{lo}-{hi}"
         cut = events.select_period(rebased, lo, hi)
         datasets.write_dataset(cut, f"{base}/slice_{lo}_{hi}", name)
-        stored, _ = datasets.read_dataset(spark, f"{base}/slice_{lo}_{hi}")
-        parts.append(stored.select(F.lit(name).alias("slice"), "source_period", "model", "event_id", "date_start"))
+        kept, _ = datasets.read_dataset(spark, f"{base}/slice_{lo}_{hi}")
+        parts.append(kept.select(F.lit(name).alias("slice"), "source_period", "model", "event_id", "date_start"))
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)
