@@ -58,12 +58,12 @@ def score(documents: DataFrame) -> DataFrame:
     """Add n_tokens, n_known, train_tokens and base_score to documents, in place of text and part.
 
     Needs ``text`` (null: empty), ``training`` (boolean) and ``part`` (long), which splits the
-    documents into parts that fit a task; it works best if a part's rows lie together. The
-    tokens of a text are its words and one end. ``base_score`` is the sum of
+    documents into parts that fit a task. The tokens of a text are its words and one end. ``base_score`` is the sum of
     log10((c + 0.5) / (N + 0.5 (V + 1))) over them: c is a token's count in training texts,
     N that of all tokens, V the number of different ones.
     """
-    lists = documents.select("part", "text", "training").mapInArrow(_list_words, "part long, word binary, n long")
+    together = documents.select("part", "text", "training").repartition("part").sortWithinPartitions("part")
+    lists = together.mapInArrow(_list_words, "part long, word binary, n long")
     same = Window.partitionBy("word")
     counted = lists.select("part", "word", F.sum("n").over(same).alias("count"), F.row_number().over(same.orderBy("part")).alias("k"))
     counted = stored(counted, "word-counts")

@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from floodecon.llm import bpe, packing, ppm, revisits, token_files, tokens, unigrams
+from floodecon.llm import bpe, packing, parts, ppm, revisits, token_files, tokens, unigrams
 
 # Made-up fragments that are hard to cut: white space, markup, contractions, marks, letters that change case oddly.
 FRAGMENTS = [" ", "  ", "\n", "\t", "a", "The", "ing", "'s", "1", ".", "é", "é", "\x1c", " ", "ſ", "Σ", "İ", "가", "😀", "<|", "<|endoftext|>"]
@@ -119,16 +119,31 @@ def test_language_scores(spark, odd, odd_texts, no_rows):
     blank = ppm.scorer(spark, ppm.train(no_rows))  # knows no context: every symbol is as likely
     assert math.isclose(odd.where("doc_id = 4").select(blank("text")).first()[0], -2 * math.log10(257))
 
-    parts = odd.select("doc_id", "text", F.coalesce(F.col("doc_id") % 3, F.lit(7)).alias("part"), F.coalesce(F.col("doc_id") != 5, F.lit(True)).alias("training"))
+    divided = odd.select("doc_id", "text", F.coalesce(F.col("doc_id") % 3, F.lit(7)).alias("part"), F.coalesce(F.col("doc_id") != 5, F.lit(True)).alias("training"))
     count = Counter(word for i, text in odd_texts if i != 5 for word in [*(text or "").encode().lower().split(), None])
     n, v = sum(count.values()), len(count)
-    for r in unigrams.score(parts).collect():
+    for r in unigrams.score(divided).collect():
         if r.doc_id is not None:
             words = [*(dict(odd_texts)[r.doc_id] or "").encode().lower().split(), None]
             want = sum(math.log10((count[w] + 0.5) / (n + 0.5 * (v + 1))) for w in words)
             assert (r.n_tokens, r.train_tokens) == (len(words), n) and math.isclose(r.base_score, want, rel_tol=1e-9)
 
 
+def test_parts_are_bounded_and_the_same_on_every_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parts, "PART_BYTES", 20_000)
+    path = str(tmp_path / "documents")
+    spark.range(4000).selectExpr("id AS doc_id", "repeat(concat('word', id, ' '), 10) AS text").coalesce(1).write.parquet(path)  # one row group
+    before, placed = spark.conf.get("spark.sql.files.maxPartitionBytes"), []
+    try:
+        for split in (before, "16k"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+            placed.append({r.doc_id: r.part for r in parts.divide(spark.read.parquet(path)).collect()})
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    held = Counter(placed[0].values())
+    assert placed[0] == placed[1] and len(held) > 10 and max(held.values()) < 2 * 4000 / len(held)
+
+
 def test_revisits(spark):
     day = dt.datetime(2024, 5, 1, 12)
     rows = [  # a made-up crawl
