@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodecon.config import checkpoint, stored, temporary_dir
-from floodecon.llm import bpe, classifier, digest, line_dedup, near_duplicates, packing, parts, ppm, token_files, unigrams, weak_rules
+from floodecon.llm import bpe, classifier, digest, language, line_dedup, near_duplicates, packing, token_files, weak_rules
 from floodecon.llm.tokens import tokenizer_path
 from floodecon.sources.tables import read_table
 
@@ -71,12 +71,9 @@ def pack_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def score_language(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log-probability of every document by byte contexts, beside a word-frequency baseline."""
-    documents = parts.divide(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     documents = documents.withColumn("held_out", classifier.held_out(F.col("doc_id"), 1)).withColumn("training", ~F.col("held_out"))
-    score = ppm.scorer(spark, ppm.train(documents.where("training")))
-    return unigrams.score(documents.withColumn("score", score("text"))).select(
-        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
-    )
+    return language.score(documents).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def encode_words(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Smoothed word-frequency scores of texts, with counts of the whole corpus.
 
-The vocabulary grows with the corpus, so it is never in one place. Documents come in parts;
-each part lists its different words once, the counts of the corpus are added to these
+The vocabulary grows with the corpus, so it is never in one place. Each part of the
+documents lists its different words once, the counts of the corpus are added to these
 lists, and each part meets its own list again to score its texts. However frequent a word,
 it costs one row per part.
 """
@@ -9,7 +9,6 @@ it costs one row per part.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,67 +16,42 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from floodecon.config import stored
-from floodecon.llm.streams import groups
 
 
 def _words(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
 
-def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every word of each part with its count in the part's training texts."""
-    for rows in groups(batches, "part"):
-        trained, other = Counter(), set()
-        for text, use in zip(rows["text"], rows["training"].to_pylist(), strict=True):
-            (trained if use else other).update(_words(text.as_py()))
-        trained.update(dict.fromkeys(other, 0))
-        part = np.full(len(trained), rows["part"][0].as_py())
-        yield pa.RecordBatch.from_pydict(
-            {"part": part, "word": pa.array(trained.keys(), pa.binary()), "n": pa.array(trained.values(), pa.int64())}
-        )
+def count(texts: pa.Array, training: np.ndarray) -> Counter:
+    """Every word of ``texts`` with its count in those marked as training texts."""
+    trained, other = Counter(), set()
+    for text, use in zip(texts, training.tolist(), strict=True):
+        (trained if use else other).update(_words(text.as_py()))
+    trained.update(dict.fromkeys(other, 0))
+    return trained
 
 
-def _score(texts: pa.Table, listed: pa.Table) -> pa.Table:
-    count = listed["count"].to_numpy()
-    value = dict(zip(listed["word"].to_pylist(), np.log10(count + 0.5).tolist(), strict=True))
-    unseen = np.log10(0.5)
-    n_words, known, total = [], [], []
-    for text in texts["text"]:
-        scores = [value[word] for word in _words(text.as_py())]
-        n_words.append(len(scores))
-        known.append(len(scores) - scores.count(unseen))
-        total.append(sum(scores))
-    kinds = {"n_words": (n_words, pa.int64()), "known_words": (known, pa.int64()), "count_score": (total, pa.float64())}
-    out = texts.drop_columns(["text", "part"])
-    for name, (values, kind) in kinds.items():
-        out = out.append_column(name, pa.array(values, kind))
-    return out
-
-
-def score(documents: DataFrame) -> DataFrame:
-    """Add n_tokens, n_known, train_tokens and base_score to documents, in place of text and part.
+def answer(lists: DataFrame) -> tuple[DataFrame, int, int]:
+    """(part, word, count) with counts of all parts, their sum, and how many words have one.
 
-    Needs ``text`` (null: empty), ``training`` (boolean) and ``part`` (long), which splits the
-    documents into parts that fit a task. The tokens of a text are its words and one end. ``base_score`` is the sum of
-    log10((c + 0.5) / (N + 0.5 (V + 1))) over them: c is a token's count in training texts,
-    N that of all tokens, V the number of different ones.
+    Takes ``part``, ``word`` and ``n``, one row for each word of a part.
     """
-    together = documents.select("part", "text", "training").repartition("part").sortWithinPartitions("part")
-    lists = together.mapInArrow(_list_words, "part long, word binary, n long")
     same = Window.partitionBy("word")
     counted = lists.select("part", "word", F.sum("n").over(same).alias("count"), F.row_number().over(same.orderBy("part")).alias("k"))
     counted = stored(counted, "word-counts")
-    ends = documents.where("training").count()
     sums = counted.where("k = 1 and count > 0").agg(F.count("*").alias("v"), F.coalesce(F.sum("count"), F.lit(0)).alias("n")).first()
-    tokens, different = sums.n + ends, sums.v + (ends > 0)
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in documents.schema if f.name not in ("text", "part"))
-    scored = (
-        documents.groupBy("part")
-        .cogroup(counted.select("part", "word", "count").groupBy("part"))
-        .applyInArrow(_score, f"{schema}, n_words long, known_words long, count_score double")
-    )
-    n_tokens = F.col("n_words") + 1
-    base = F.col("count_score") + float(np.log10(ends + 0.5)) - n_tokens * float(np.log10(tokens + 0.5 * (different + 1)))
-    return scored.withColumns(
-        {"n_tokens": n_tokens, "n_known": F.col("known_words") + int(ends > 0), "train_tokens": F.lit(tokens).cast("long"), "base_score": base}
-    ).drop("n_words", "known_words", "count_score")
+    return counted.select("part", "word", "count"), sums.n, sums.v
+
+
+def score(texts: pa.Array, answers: pa.Table) -> tuple[list[int], list[int], list[float]]:
+    """Words of each text, those of them with a count, and the sum of log10(count + 0.5) over all."""
+    logs = np.log10(answers["count"].to_numpy() + 0.5)
+    value = dict(zip(answers["word"].to_pylist(), logs.tolist(), strict=True))
+    unseen = float(np.log10(0.5))
+    n_words, known, total = [], [], []
+    for text in texts:
+        scores = [value[word] for word in _words(text.as_py())]
+        n_words.append(len(scores))
+        known.append(len(scores) - scores.count(unseen))
+        total.append(sum(scores))
+    return n_words, known, total

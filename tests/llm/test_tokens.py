@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from floodecon.llm import bpe, packing, parts, ppm, revisits, token_files, tokens, unigrams
+from floodecon.llm import bpe, language, packing, parts, ppm, revisits, token_files, tokens
 
 # Made-up fragments that are hard to cut: white space, markup, contractions, marks, letters that change case oddly.
 FRAGMENTS = [" ", "  ", "\n", "\t", "a", "The", "ing", "'s", "1", ".", "é", "é", "\x1c", " ", "ſ", "Σ", "İ", "가", "😀", "<|", "<|endoftext|>"]
@@ -101,32 +101,65 @@ def test_plan_places_every_piece_once(counts, capacity):
     assert -(-total // capacity) <= len(used) == plan.sequences
 
 
-def test_context_probabilities_sum_to_one(spark, monkeypatch):
-    texts = spark.createDataFrame([("the theme of them",), ("then",), ("",), (None,)], "text string")
-    for nodes in (ppm.MAX_NODES, 12):  # with 12, rare continuations are pruned
-        monkeypatch.setattr(ppm, "MAX_NODES", nodes)
-        model = ppm.train(texts)
-        for context in (b"\xff\xff\xffth", b"\xff\xffthe", b"zzzzz", b" them"):
-            packed = np.array([int.from_bytes(context + bytes([b]), "big") for b in range(256)])
-            total = (10 ** model.log10(packed)).sum()
-            assert total <= 1 + 1e-9 and total > 0.98  # one symbol of 257 is not a byte
-
-
-def test_language_scores(spark, odd, odd_texts, no_rows):
-    model = ppm.train(odd)
-    scores = [r[0] for r in odd.select(ppm.scorer(spark, model)("text")).collect()]
-    assert all(s < 0 and math.isfinite(s) for s in scores)
-    blank = ppm.scorer(spark, ppm.train(no_rows))  # knows no context: every symbol is as likely
-    assert math.isclose(odd.where("doc_id = 4").select(blank("text")).first()[0], -2 * math.log10(257))
-
-    divided = odd.select("doc_id", "text", F.coalesce(F.col("doc_id") % 3, F.lit(7)).alias("part"), F.coalesce(F.col("doc_id") != 5, F.lit(True)).alias("training"))
-    count = Counter(word for i, text in odd_texts if i != 5 for word in [*(text or "").encode().lower().split(), None])
+def test_context_probabilities_sum_to_one():
+    known = ppm.count(pa.array(["the theme of them", "then", "", None]), np.ones(4, bool))
+    model = ppm.Trie(ppm.shorten(known, ppm.NEAR - 1), known)
+    for context in (b"\xff\xff\xffth", b"\xff\xffthe", b"zzzzz", b" them"):
+        packed = np.array([int.from_bytes(context + bytes([b]), "big") for b in range(256)])
+        total = (10 ** model.log10(packed)).sum()
+        assert total <= 1 + 1e-9 and total > 0.98  # one symbol of 257 is not a byte
+
+
+def _log10(text: str | None, follows: dict[bytes, Counter]) -> float:
+    """Log-probability of a text and its end, byte by byte, from the counts of what follows each context."""
+    data, total = b"\xff" * ppm.ORDER + (text or "").encode().lower() + b"\xff", 0.0
+    for at in range(ppm.ORDER, len(data)):
+        ruled_out: set[int] = set()
+        for start in range(at - ppm.ORDER, at + 1):
+            left = {byte: n for byte, n in follows.get(data[start:at], {}).items() if byte not in ruled_out}
+            if data[at] in left:
+                total += math.log10(left[data[at]] / (sum(left.values()) + len(left)))
+                break
+            if left:
+                total += math.log10(len(left) / (sum(left.values()) + len(left)))
+            ruled_out |= left.keys()
+        else:
+            total -= math.log10(ppm.SYMBOLS - len(ruled_out))
+    return total
+
+
+def test_language_scores(spark, odd, odd_texts, no_rows, monkeypatch):
+    monkeypatch.setattr(parts, "PART_BYTES", 100_000)  # several parts
+    marked = odd.select("doc_id", "text", F.coalesce(F.col("doc_id") != 5, F.lit(True)).alias("training"))
+    trained = [text for i, text in odd_texts if i != 5]
+    count = Counter(word for text in trained for word in [*(text or "").encode().lower().split(), None])
     n, v = sum(count.values()), len(count)
-    for r in unigrams.score(divided).collect():
+    follows: dict[bytes, Counter] = defaultdict(Counter)
+    for text in trained:
+        data = b"\xff" * ppm.ORDER + (text or "").encode().lower() + b"\xff"
+        for at in range(ppm.ORDER, len(data)):
+            for start in range(at - ppm.ORDER, at + 1):
+                follows[data[start:at]][data[at]] += 1
+    got = language.score(marked).collect()
+    assert len(got) == len(odd_texts) and all(r.score < 0 and math.isfinite(r.score) for r in got)
+    for r in got:
         if r.doc_id is not None:
-            words = [*(dict(odd_texts)[r.doc_id] or "").encode().lower().split(), None]
+            text = dict(odd_texts)[r.doc_id]
+            words = [*(text or "").encode().lower().split(), None]
             want = sum(math.log10((count[w] + 0.5) / (n + 0.5 * (v + 1))) for w in words)
             assert (r.n_tokens, r.train_tokens) == (len(words), n) and math.isclose(r.base_score, want, rel_tol=1e-9)
+            assert math.isclose(r.score, _log10(text, follows), rel_tol=1e-9)
+    blank = language.score(odd.where("doc_id = 4").select("doc_id", "text", F.lit(False).alias("training")))
+    assert math.isclose(blank.first().score, -2 * math.log10(257))  # no context is known: every symbol is as likely
+    assert language.score(no_rows.select("doc_id", "text", F.lit(True).alias("training"))).count() == 0
+
+
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    common = spark.range(1200).selectExpr("id AS doc_id", "repeat('a', 2000) AS text", "true AS training")
+    rare = spark.createDataFrame([(-1, "zyxwvu", True), (-2, "zyxwvu", False)], "doc_id long, text string, training boolean")
+    scores = {r.doc_id: r.score for r in language.score(common.union(rare)).where("doc_id < 0").collect()}
+    # Only the first byte is a surprise; each later one followed its context the only time that it was seen.
+    assert math.isclose(scores[-2], math.log10(1 / (1201 + 2)) + 6 * math.log10(1 / 2), rel_tol=1e-9)
 
 
 def test_parts_are_bounded_and_the_same_on_every_read(spark, tmp_path, monkeypatch):
@@ -137,7 +170,7 @@ def test_parts_are_bounded_and_the_same_on_every_read(spark, tmp_path, monkeypat
     try:
         for split in (before, "16k"):
             spark.conf.set("spark.sql.files.maxPartitionBytes", split)
-            placed.append({r.doc_id: r.part for r in parts.divide(spark.read.parquet(path)).collect()})
+            placed.append({r.doc_id: r.part for r in parts.divide(spark.read.parquet(path))[0].collect()})
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     held = Counter(placed[0].values())
