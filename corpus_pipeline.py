@@ -30,12 +30,10 @@ def apply_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that ten or more documents share.
-
-    Documents made up mostly of such lines are copies and stay whole for the next stage,
-    which keeps one of each group.
-    """
-    cleaned = line_dedup.drop_shared_lines(docs, min_documents=10, max_share=0.5)
+    """Drop lines that ten or more documents share, where near copies count as one document."""
+    grouped = near_duplicates.near_duplicates(docs, percent=80, size=5)
+    copies = stored(grouped.where("not kept").select("doc_id", "component_id"), "copies")
+    cleaned = line_dedup.drop_shared_lines(docs, min_documents=10, copies=copies)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

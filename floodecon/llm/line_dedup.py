@@ -82,8 +82,13 @@ def empty_index(spark, min_documents: int) -> LineIndex:
 
 
 def revise(index: LineIndex, keyed: DataFrame, sign: int) -> LineIndex:
-    """The index after adding (``sign`` 1) or removing (-1) documents with a ``keys`` column."""
-    met = keyed.select(F.explode(F.array_distinct("keys")).alias("key")).where("key is not null")
+    """The index after adding (``sign`` 1) or removing (-1) documents with a ``keys`` column.
+
+    Documents with equal ``group``, if there is such a column, count as one.
+    """
+    group = [name for name in keyed.columns if name == "group"]
+    met = keyed.select(*group, F.explode(F.array_distinct("keys")).alias("key")).where("key is not null")
+    met = met.distinct() if group else met
     change = met.groupBy("key").agg((sign * F.count("*")).alias("change"))
     both = index.references.select("key", "documents", F.lit(0).cast("long").alias("change")).unionByName(
         change.select("key", F.lit(0).cast("long").alias("documents"), "change")
@@ -144,18 +149,23 @@ def shared_lines(index: LineIndex, keyed: DataFrame) -> DataFrame:
 
 
 def drop_shared_lines(
-    documents: DataFrame, index: LineIndex | None = None, min_documents: int = 10, max_share: float = 1.0
+    documents: DataFrame, index: LineIndex | None = None, min_documents: int = 10, copies: DataFrame | None = None
 ) -> DataFrame:
     """``documents`` without lines that the index finds in ``min_documents`` or more of them.
 
-    Without an index, one is built from the documents themselves. Keeps all columns and
-    rows, replaces ``text``, and adds ``n_lines`` and ``n_dropped``. A document that would
-    lose more than ``max_share`` of its lines stays whole: it is a copy, not a text with
-    boilerplate.
+    Without an index, one is built from the documents themselves. ``copies`` (doc_id,
+    component_id) then names documents that are copies of another: each group of copies
+    counts as one document, so copies alone do not make a line shared. Keeps all columns and
+    rows, replaces ``text``, and adds ``n_lines`` and ``n_dropped``.
     """
-    keyed = stored(documents.select(identity().alias("row"), line_keys("text").alias("keys")), "line-keys")
+    own = [] if copies is None else ["doc_id"]
+    keyed = stored(documents.select(identity().alias("row"), line_keys("text").alias("keys"), *own), "line-keys")
     if index is None:
-        index = revise(empty_index(documents.sparkSession, min_documents), keyed, 1)
+        counted = keyed
+        if copies is not None:
+            group = F.coalesce("component_id", "doc_id", "row.a").alias("group")
+            counted = keyed.join(copies.dropDuplicates(["doc_id"]), "doc_id", "left").select(group, "keys")
+        index = revise(empty_index(documents.sparkSession, min_documents), counted, 1)
     found = shared_lines(index, keyed.dropDuplicates(["row"])).select(F.col("row").alias("_row"), F.col("lines").alias("_drop"))
     stay = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_drop")
     kept = F.array_join(F.transform(stay, lambda i: F.get("_lines", i)), "\n")
@@ -163,7 +173,6 @@ def drop_shared_lines(
         documents.withColumn("_row", identity())
         .join(found, "_row", "left")
         .withColumn("_lines", F.split(F.coalesce("text", F.lit("")), "\n"))
-        .withColumn("_drop", F.when(F.size("_drop") <= max_share * F.size("_lines"), F.col("_drop")))
         .withColumns(
             {
                 "n_lines": F.size("_lines").cast("long"),

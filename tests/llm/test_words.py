@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from floodecon.llm import classifier, digest, line_dedup, near_duplicates, weak_rules
 from floodecon.llm.cuckoo import CuckooFilter
 
@@ -68,6 +69,15 @@ def test_lines_of_many_documents_go(odd, odd_texts):
     assert sum(r.n_dropped for r in got) >= 12
 
 
+def test_copies_alone_do_not_make_a_line_shared(spark):
+    own = [" ".join(f"w{i}x{k}" for k in range(40)) for i in range(12)]
+    texts = [f"Menu\nAll rights reserved\n{text}" for text in own]  # two lines of three are shared
+    copied = "A line of copies\n" + " ".join(f"c{k}" for k in range(60))
+    docs = spark.createDataFrame([(i, text, len(text)) for i, text in enumerate(texts + [copied] * 12)], "doc_id long, text string, n_chars long")
+    got = {r.doc_id: r.text for r in corpus_pipeline.drop_lines(spark, docs, "").collect()}
+    assert [got[i] for i in range(24)] == own + [copied] * 12
+
+
 def test_removing_documents_restores_their_lines(spark):
     old = spark.createDataFrame([(i, "common\nrare %d" % i) for i in range(3)], "doc_id long, text string")
     new = spark.createDataFrame([(9, "common\nnew\nrare 1")], "doc_id long, text string")
