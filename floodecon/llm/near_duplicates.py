@@ -2,20 +2,21 @@
 
 Documents are compared as sets of word shingles. Equal sets are one class, so copies
 cost nothing further. Each class has a signature of ``COORDINATES`` minimum hashes. Two
-sets of the sought similarity agree in at least ``MATCHES`` coordinates except with a
+sets of the sought similarity agree in at least ``least_matches`` coordinates except with a
 probability below 1e-5, and sets that agree in so many share at least one of any
-``COORDINATES - MATCHES + 1``. So a class is posted only under that many of its coordinate
+``COORDINATES - least_matches + 1``. So a class is posted only under that many of its coordinate
 values, the rarest in the corpus first: a value that no other class has costs nothing,
 and passages that many documents share fall outside the prefix.
 
 Within a posting list, pairs are met at their first common posting only, skipped if
-already connected or below ``MATCHES`` collisions, and confirmed on their full sets. Lists
+already connected or below ``least_matches`` collisions, and confirmed on their full sets. Lists
 longer than ``LIST_BLOCK`` are compared block against block in separate tasks. Each task
 returns only the links of a spanning forest.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,13 +31,22 @@ from floodecon.llm.textblocks import mix
 from floodecon.operators.components import connected_components
 
 COORDINATES = 24
-MATCHES = 12
-PREFIX = COORDINATES - MATCHES + 1
+MISSED = 1e-5  # highest probability of missing a pair of the sought similarity
 LIST_BLOCK = 1024
 
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def least_matches(percent: int) -> int:
+    """Coordinates in which sets ``percent`` similar agree at least, but for a probability of ``MISSED``."""
+    p, fewer = percent / 100, 0.0
+    for n in range(COORDINATES):
+        fewer += math.comb(COORDINATES, n) * p**n * (1 - p) ** (COORDINATES - n)
+        if fewer > MISSED:
+            return max(n, 1)
+    return COORDINATES
+
+
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     """Sorted distinct shingle hashes of each text.
 
@@ -80,16 +90,17 @@ def sign(documents: DataFrame, size: int) -> DataFrame:
     return documents.select("doc_id", F.xxhash64("text").alias("text_hash"), describe("text").alias("s")).select("doc_id", "text_hash", "s.*")
 
 
-def post(classes: DataFrame) -> DataFrame:
+def post(classes: DataFrame, matches: int) -> DataFrame:
     """Classes under the coordinate values of their prefix that another class has too.
 
+    Classes that agree in ``matches`` coordinates meet under one of them.
     Returns ``place`` (coordinate), ``value``, ``holders`` (classes with that value),
     ``class``, its ``signature`` and ``posted``, a bit for each of its posted coordinates.
     """
     values = classes.select("class", F.posexplode("signature").alias("place", "value"))
     shared = values.groupBy("place", "value").agg(F.count("*").alias("holders")).where("holders > 1")
     ranked = F.sort_array(F.collect_list(F.struct("holders", "place", "value")))
-    room = F.lit(PREFIX - COORDINATES) + F.size("found")  # values of no other class fill the prefix first
+    room = F.lit(1 - matches) + F.size("found")  # values of no other class fill the prefix first
     prefix = (
         values.join(shared, ["place", "value"])
         .groupBy("class")
@@ -114,7 +125,7 @@ def _links(members: pa.Table, percent: int, size: int) -> pa.RecordBatch:
         agree += equal
         if k < place:
             met |= equal & posted[:, None, k] & posted[None, :, k]
-    open_pairs = np.triu((agree >= MATCHES) & ~met, 1)
+    open_pairs = np.triu((agree >= least_matches(percent)) & ~met, 1)
     if side.any():
         open_pairs &= side[:, None] != side[None, :]
     if not open_pairs.any():
@@ -172,7 +183,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80, size: int = 5) -> D
     named = signed.where("doc_id is not null and n_shingles > 0")
     first = F.min(F.struct("doc_id", "text_hash", "signature"))
     classes = checkpoint(named.groupBy("digest").agg(first.alias("f")).select("digest", F.col("f.doc_id").alias("class"), "f.text_hash", "f.signature"))
-    postings = checkpoint(post(classes))
+    postings = checkpoint(post(classes, least_matches(percent)))
     wanted = postings.select("class").distinct().join(classes, "class").select("class", "text_hash")
     texts = (
         documents.select(F.col("doc_id").alias("class"), "text", F.xxhash64("text").alias("text_hash"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -129,6 +130,13 @@ def test_near_duplicates_match_all_pairs(spark, block, monkeypatch):
         assert (r.component_id, r.kept) == (want, want == r.doc_id)
 
 
+@pytest.mark.parametrize("percent", [50, 80, 85, 95])
+def test_signatures_miss_hardly_any_pair(percent):
+    n, p = near_duplicates.COORDINATES, percent / 100
+    missed = sum(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(near_duplicates.least_matches(percent)))
+    assert missed <= 1e-5 or near_duplicates.least_matches(percent) == 1
+
+
 def test_near_duplicates_of_no_rows(no_rows):
     assert near_duplicates.near_duplicates(no_rows).count() == 0
 
