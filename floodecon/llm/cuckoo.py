@@ -51,14 +51,20 @@ class CuckooFilter:
                 self._place(self.tables[-1], key)
 
     def remove(self, keys: np.ndarray) -> None:
-        """Take out keys that are in the set."""
+        """Take out keys that are in the set.
+
+        If several tables hold a key's fingerprint, all but one are those of other keys. As
+        nothing tells which, they all stay, and the key may still seem to be in the set.
+        """
         for key in keys:
+            hits = []
             for table in self.tables:
                 mark, first, second = (int(x[0]) for x in _places(key[None], len(table)))
-                hits = [(b, s) for b in (first, second) for s in range(SLOTS) if table[b, s] == mark]
-                if hits:
-                    table[hits[0]] = 0
-                    break
+                own = [(table, b, s) for b in (first, second) for s in range(SLOTS) if table[b, s] == mark]
+                hits += own[:1]
+            if len(hits) == 1:
+                table, bucket, slot = hits[0]
+                table[bucket, slot] = 0
 
     def _grow(self, keys: int) -> None:
         self.tables.append(np.zeros((1 << max(4, int(keys / SLOTS / 0.85).bit_length()), SLOTS), np.uint16))

@@ -101,6 +101,16 @@ def test_cuckoo_filter_holds_and_forgets():
     assert table.contains(keys[1500:3000]).all() and table.contains(keys[:1500]).mean() < 0.01
 
 
+def test_removing_a_key_spares_its_likes_in_other_tables():
+    old, new = np.array([[7, 3]], np.uint64), np.array([[7, 3 + (1 << 10)]], np.uint64)  # alike in a small table only
+    table = CuckooFilter([np.zeros((16, 4), np.uint16)])
+    table.insert(old)
+    table.tables.append(np.zeros((1 << 12, 4), np.uint16))
+    table.insert(new)
+    table.remove(new)
+    assert table.contains(old).all()
+
+
 @pytest.mark.parametrize("block", [near_duplicates.LIST_BLOCK, 3])
 def test_near_duplicates_match_all_pairs(spark, block, monkeypatch):
     monkeypatch.setattr(near_duplicates, "LIST_BLOCK", block)
