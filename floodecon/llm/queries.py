@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodecon.config import checkpoint, stored, temporary_dir
-from floodecon.llm import bpe, classifier, digest, language, line_dedup, near_duplicates, packing, token_files, weak_rules
+from floodecon.llm import bpe, classifier, digest, language, line_dedup, near_duplicates, packing, repeats, token_files, weak_rules, whitening
 from floodecon.llm.tokens import tokenizer_path
 from floodecon.sources.tables import read_table
 
@@ -91,3 +91,18 @@ def encode_words(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fingerprint_edits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digest of every document and of an edited version, and how alike they and the next document are."""
     return digest.compare_edited(read_table(spark, sf_dir, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that an earlier one holds."""
+    left = repeats.remove_repeats(read_table(spark, sf_dir, "documents"), length=50)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whiten_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding along the eight main components of all, in steps of 1/1024, with unit variance.
+
+    ``deviation`` is null where it exceeds a long, which takes about a million vectors.
+    """
+    vectors = read_table(spark, sf_dir, "embeddings").select("vec_id", whitening.to_integers(F.col("embedding"), 1024, 100_000).alias("x"))
+    return whitening.whiten(vectors, 8).withColumn("deviation", F.col("deviation").try_cast("long"))
