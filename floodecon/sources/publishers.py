@@ -28,30 +28,70 @@ REST_OF_WORLD = {part: "ROW" for part in ("WA", "WE", "WF", "WL", "WM")}
 RE_EXPORT = {"Re-export & Re-import": "Others"}
 
 
+# The region of totals in tables with fixed ranges.
+TOTAL = "TOT"
+
+
 def _heads(regions: Column, labels: Column) -> Column:
     return F.transform(F.arrays_zip(regions.alias("r"), labels.alias("l")), lambda x: F.struct(x["r"].alias("region"), x["l"].alias("label")))
 
 
-def _from(cells: Column, first: int, last: int | None = None) -> Column:
-    """Cells from column ``first`` to ``last`` (0-based, both included), or to the end."""
-    return F.slice(cells, F.lit(first + 1), F.lit(last - first + 1) if last is not None else F.greatest(F.size(cells) - first, F.lit(0)))
+def _from(cells: Column, first: int) -> Column:
+    """Cells from column ``first`` (0-based) to the end."""
+    return F.slice(cells, F.lit(first + 1), F.greatest(F.size(cells) - first, F.lit(0)))
 
 
 def _line(sheets: DataFrame, line_no: int, name: str) -> DataFrame:
     return sheets.where(F.col("line_no") == line_no).select("table_name", F.col("cells").alias(name))
 
 
+# Block exports: the line above the first industry names the columns. An industry's region, sector
+# and first flow stand in these columns; both labels are repeated before its final demand.
+BLOCK_LINE, BLOCK_REGION, BLOCK_SECTOR, BLOCK_FLOW = 8, 2, 5, 6
+VALUE_ADDED_LINES = 6  # categories of value added, below the repeated labels of the industries
+
+
+def _filled(cell: Column) -> Column:
+    return F.trim(F.coalesce(cell, F.lit(""))) != ""
+
+
+def _block_edges(sheets: DataFrame) -> DataFrame:
+    """Where the blocks of each table lie, from its labels, so that exports of any size keep every line.
+
+    Industries end at the first line without a region (``n`` of them, and as many columns).
+    Final demand follows an industry's second sector label, at column ``demand``; its first
+    category recurs every ``each`` columns, once per region.
+    """
+    line, cells = F.col("line_no"), F.col("cells")
+    end = F.min(F.when((line >= BLOCK_LINE) & ~_filled(F.get(cells, F.lit(BLOCK_REGION))), line))
+    found = sheets.groupBy("table_name").agg(
+        (F.coalesce(end, F.max(line) + 1) - BLOCK_LINE).alias("n"),
+        F.first(F.when(line == BLOCK_LINE - 1, cells), ignorenulls=True).alias("names"),
+        F.first(F.when(line == BLOCK_LINE, cells), ignorenulls=True).alias("one"),
+    )
+    after = F.col("n") + BLOCK_FLOW
+    label = F.array_position(F.slice("one", after + 1, F.size("one")), F.get("one", F.lit(BLOCK_SECTOR)))
+    found = found.withColumn("demand", (after + label).cast("int"))
+    found = found.withColumn("names", F.slice("names", F.col("demand") + 1, F.size("names")))
+    first, others = F.get("names", F.lit(0)), F.slice("names", 2, F.size("names"))
+    ends = F.array_position(F.transform(others, lambda name: (name == first) | ~_filled(name) | (F.trim(name) == "total")), F.lit(True))
+    return found.select("table_name", "n", "demand", "names", F.when(ends > 0, ends).otherwise(F.size("names")).cast("int").alias("each"))
+
+
 def _blocks(sheets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    cells = F.col("cells")
-    values = F.concat(_from(cells, 6, 197), _from(cells, 205, 332))
-    lines = sheets.where(F.col("line_no").between(8, 199)).select("table_name", "line_no", cells[2].alias("region"), cells[5].alias("sector"), values.alias("values"))
-    # Demand columns name only their category; they follow the regions in order.
-    names = _line(sheets, 7, "names").select("table_name", _from(F.col("names"), 205, 332).alias("names"))
+    cells, edges = F.col("cells"), _block_edges(sheets)
+    own = sheets.join(edges, "table_name").where((F.col("line_no") >= BLOCK_LINE) & (F.col("line_no") < F.col("n") + BLOCK_LINE))
+    own = own.select("table_name", "line_no", cells[BLOCK_REGION].alias("region"), cells[BLOCK_SECTOR].alias("sector"), "cells", "n", "demand", "each")
     order = F.transform(F.array_sort(F.collect_list(F.struct("line_no", "region"))), lambda x: x["region"])
-    regions = lines.groupBy("table_name").agg(F.array_distinct(order).alias("regions"))
-    each = (F.size("names") / F.size("regions")).cast("int")
-    spread = F.transform("names", lambda name, i: F.struct(F.get("regions", (i / each).cast("int")).alias("region"), name.alias("label")))
-    return lines, names.join(regions, "table_name").select("table_name", spread.alias("heads"))
+    regions = own.groupBy("table_name").agg(F.array_distinct(order).alias("regions"))
+    width = F.col("each") * F.size("regions")
+    values = F.concat(F.slice(cells, BLOCK_FLOW + 1, F.col("n")), F.slice(cells, F.col("demand") + 1, width))
+    lines = own.join(regions, "table_name").select("table_name", "line_no", "region", "sector", values.alias("values"))
+    # Demand columns name only their category; they follow the regions in order.
+    spread = F.transform(
+        F.slice("names", 1, width), lambda name, i: F.struct(F.get("regions", F.floor(i / F.col("each")).cast("int")).alias("region"), name.alias("label"))
+    )
+    return lines, edges.join(regions, "table_name").select("table_name", spread.alias("heads"))
 
 
 def _two_level(sheets: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -81,11 +121,12 @@ def _joined(sheets: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _ranges(sheets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    cells = F.col("cells")
+    cells, region = F.col("cells"), F.get("cells", F.lit(2))
     heads = _line(sheets, 4, "r").join(_line(sheets, 3, "l"), "table_name")
+    lines = sheets.where((F.col("line_no") >= 6) & _filled(region) & (region != TOTAL))  # lines of totals follow
     return (
-        sheets.where(F.col("line_no").between(6, 103)).select("table_name", "line_no", cells[2].alias("region"), cells[1].alias("sector"), _from(cells, 4, 137).alias("values")),
-        heads.select("table_name", _heads(_from(F.col("r"), 4, 137), _from(F.col("l"), 4, 137)).alias("heads")),
+        lines.select("table_name", "line_no", region.alias("region"), cells[1].alias("sector"), _from(cells, 4).alias("values")),
+        heads.select("table_name", _heads(_from(F.col("r"), 4), _from(F.col("l"), 4)).alias("heads")),
     )
 
 
@@ -136,19 +177,26 @@ def read(sheets: DataFrame, layout: str) -> DataFrame:
         .select("table_name", F.when(flow, "flows").otherwise("demand").alias("block"), "region", "sector", buyer_region.alias("buyer_region"), buyer.alias("buyer"), "value")
     )
     if layout == "ranges":  # the last column is published output
-        cells = cells.withColumn("block", F.when(F.col("buyer_region") == "TOT", "output").otherwise(F.col("block")))
+        cells = cells.withColumn("block", F.when(F.col("buyer_region") == TOTAL, "output").otherwise(F.col("block")))
     return cells
 
 
 def value_added(sheets: DataFrame) -> DataFrame:
-    """Published value added of block exports, by category (``sector``) and industry (the buyer)."""
+    """Published value added of block exports, by category (``sector``) and industry (the buyer).
+
+    Its lines follow the one below the industries that repeats all their sectors.
+    """
     own = sheets.where("layout = 'blocks'").dropDuplicates(["table_name", "line_no"])
-    heads = _line(own, 203, "r").join(_line(own, 206, "l"), "table_name")
-    heads = heads.select("table_name", _heads(_from(F.col("r"), 6, 197), _from(F.col("l"), 6, 197)).alias("heads"))
-    lines = own.where(F.col("line_no").between(207, 212)).select("table_name", F.col("cells")[5].alias("sector"), F.posexplode(_from(F.col("cells"), 6, 197)).alias("at", "text"))
+    lines = _blocks(own)[0]
+    order = F.array_sort(F.collect_list(F.struct("line_no", "region", F.col("sector").alias("label"))))
+    buyers = lines.groupBy("table_name").agg(order.alias("heads"))
+    under = own.join(buyers, "table_name").withColumn("row", F.slice("cells", BLOCK_FLOW + 1, F.size("heads")))
+    titles = under.where((F.col("line_no") >= F.size("heads") + BLOCK_LINE) & (F.col("row") == F.col("heads.label")))
+    titles = titles.groupBy("table_name").agg(F.min("line_no").alias("title"))
+    listed = under.join(titles, "table_name").where(F.col("line_no").between(F.col("title") + 1, F.col("title") + VALUE_ADDED_LINES))
     head = F.get("heads", F.col("at"))
     return (
-        lines.join(heads, "table_name")
+        listed.select("table_name", "heads", F.col("cells")[BLOCK_SECTOR].alias("sector"), F.posexplode("row").alias("at", "text"))
         .withColumn("value", number(F.col("text")))
         .where("value != 0")
         .select("table_name", F.lit("value_added").alias("block"), F.lit("").alias("region"), "sector", head["region"].alias("buyer_region"), head["label"].alias("buyer"), "value")

@@ -48,6 +48,59 @@ def test_world_files_meet_by_line(spark):
     assert got == {("flows", "A", "x", "A", "x"): 1.0, ("flows", "A", "x", "A", "Others"): 2.0, ("flows", "A", "Others", "A", "Others"): 3.0, ("demand", "A", "x", "A", "home"): 4.0, ("demand", "A", "Others", "A", "home"): -5.0}
 
 
+def block_export(regions: list[str], sectors: list[str], categories: list[str], gap: int):
+    """A made-up block export of any size and the cells it holds; ``gap`` other columns stand between the blocks."""
+    industries = [(r, s) for r in regions for s in sectors]
+    n, width = len(industries), len(regions) * len(categories)
+    held = {}
+
+    def value(*key):
+        held[key] = float(len(held) + 1)
+        return str(held[key])
+
+    before, between = [""] * 6, ["9"] * gap
+    lines = [[str(i)] for i in range(7)]
+    lines.append([*before, *(f"i{i}" for i in range(n)), *["freight, kt"] * gap, *[""] * 5, *categories * len(regions), "total"])
+    for i, (r, s) in enumerate(industries):
+        flows = [value("flows", r, s, *buyer) for buyer in industries]
+        demand = [value("demand", r, s, region, c) for region in regions for c in categories]
+        lines.append(["", "X", r, "", str(i), s, *flows, *between, "X", r, "", str(i), s, *demand, "99"])
+    rest = [""] * (gap + 5 + width + 1)
+    lines.append(["", "", "", "", "", "freight, kt", *["9"] * n, *rest])
+    lines += [[*before, *(r for r, _ in industries), *rest], [*before, *(f"u{i}" for i in range(n)), *rest], [*before, *(s for _, s in industries), *rest]]
+    for name in [f"kind {k}" for k in range(publishers.VALUE_ADDED_LINES)]:
+        lines.append(["", "", "", "", "", name, *(value("value_added", "", name, *buyer) for buyer in industries), *rest])
+    lines.append(["", "", "", "", "", "jobs, 1000 persons", *["9"] * n, *rest])
+    return lines, held
+
+
+@pytest.mark.parametrize(("regions", "sectors", "categories", "gap"), [(40, 6, 4, 1), (3, 2, 5, 3), (1, 2, 2, 1)])
+def test_block_exports_of_any_size_keep_every_line(spark, regions, sectors, categories, gap):
+    names = [[f"{kind}{i}" for i in range(count)] for kind, count in (("R", regions), ("s", sectors), ("c", categories))]
+    lines, held = block_export(*names, gap)
+    other, _ = block_export(["Z"], ["x", "y"], ["home"], 1)
+    rows = [("blocks", table, "sheet", i, line) for table, sheet in (("t-2000", lines), ("u-2000", other)) for i, line in enumerate(sheet)]
+    sheets = spark.createDataFrame(rows, SHEETS)
+    found = publishers.read(sheets, "blocks").unionByName(publishers.value_added(sheets))
+    assert _cells(found.where("table_name = 't-2000'")) == held
+
+
+@pytest.mark.parametrize("count", [2, 70])
+def test_range_tables_of_any_size_keep_every_line(spark, count):
+    """A made-up world table with ``count`` regions of two sectors."""
+    industries = [(f"R{i}", s) for i in range(count) for s in ("farm", "mine")]
+    demand = [(f"R{i}", "home") for i in range(count)]
+    heads = [*industries, *demand, ("TOT", "output")]
+    lines = [[""], [""], [""], ["", "", "", "", *(s for _, s in heads)], ["", "", "", "", *(r for r, _ in heads)], [""]]
+    lines += [["n", s, r, "r", *(str(i + k + 1) for k in range(len(heads)))] for i, (r, s) in enumerate(industries)]
+    lines += [["", "all purchases", "TOT", "r0", *["5"] * len(heads)]]
+    sheets = spark.createDataFrame([("ranges", "t-2000", "sheet", i, line) for i, line in enumerate(lines)], SHEETS)
+    blocks = ["flows"] * len(industries) + ["demand"] * count + ["output"]
+    assert _cells(publishers.read(sheets, "ranges")) == {
+        (block, *seller, *head): float(i + k + 1) for i, seller in enumerate(industries) for k, (block, head) in enumerate(zip(blocks, heads, strict=True))
+    }
+
+
 def test_published_output_matches_sales(spark, small):
     """Nine in ten published outputs equal the sum of a line's sales."""
     cells = plans.ingest_wiod(spark, small)
