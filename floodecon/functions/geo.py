@@ -1,8 +1,7 @@
-"""Geometry as Spark column expressions: projection, distances and point-in-polygon.
+"""Geometry as Spark column expressions: projection, distances and bounding boxes.
 
 Geometries are ``array<array<array<struct<x, y>>>>``: polygons, each a list of rings
-(outer first, then holes), each ring a closed list of vertices. All tests run inside
-the JVM through higher-order functions, so they stay in generated code.
+(outer first, then holes), each ring a closed list of vertices. All expressions run inside the JVM.
 """
 
 from __future__ import annotations
@@ -54,67 +53,6 @@ def unit_vector(lon: Column, lat: Column) -> tuple[Column, Column, Column]:
     return F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi)
 
 
-def _edges(ring: Column) -> Column:
-    """Indices 0..n-1 of a ring's edges (i, i+1 mod n); a closed ring's last edge is a point."""
-    return F.sequence(F.lit(0), F.size(ring) - 1)
-
-
-def _vertex(ring: Column, i: Column) -> Column:
-    return F.element_at(ring, i + 1)
-
-
-def _next_vertex(ring: Column, i: Column) -> Column:
-    return F.element_at(ring, F.pmod(i + 1, F.size(ring)) + 1)
-
-
-def ring_crossings(ring: Column, px: Column, py: Column) -> Column:
-    """Number of ring edges a ray from (px, py) towards +x crosses (even-odd rule)."""
-
-    def crossing(i: Column) -> Column:
-        a, b = _vertex(ring, i), _next_vertex(ring, i)
-        straddles = (a["y"] > py) != (b["y"] > py)
-        x_at = F.try_divide((b["x"] - a["x"]) * (py - a["y"]), b["y"] - a["y"]) + a["x"]
-        return F.when(straddles & (px < x_at), F.lit(1)).otherwise(F.lit(0))
-
-    return F.aggregate(F.transform(_edges(ring), crossing), F.lit(0), lambda acc, v: acc + v)
-
-
-def on_ring(ring: Column, px: Column, py: Column) -> Column:
-    """True when (px, py) lies exactly on an edge or vertex of the ring."""
-
-    def on_edge(i: Column) -> Column:
-        a, b = _vertex(ring, i), _next_vertex(ring, i)
-        cross = (b["x"] - a["x"]) * (py - a["y"]) - (b["y"] - a["y"]) * (px - a["x"])
-        return (
-            (cross == 0)
-            & px.between(F.least(a["x"], b["x"]), F.greatest(a["x"], b["x"]))
-            & py.between(F.least(a["y"], b["y"]), F.greatest(a["y"], b["y"]))
-        )
-
-    return F.exists(_edges(ring), on_edge)
-
-
-def inside_ring(ring: Column, px: Column, py: Column) -> Column:
-    """Strictly inside: an odd crossing count and not on the boundary."""
-    return (F.pmod(ring_crossings(ring, px, py), F.lit(2)) == 1) & ~on_ring(ring, px, py)
-
-
-def covers_ring(ring: Column, px: Column, py: Column) -> Column:
-    """Inside or on the boundary."""
-    return (F.pmod(ring_crossings(ring, px, py), F.lit(2)) == 1) | on_ring(ring, px, py)
-
-
-def contains(geometry: Column, px: Column, py: Column) -> Column:
-    """A geometry contains a point strictly inside one part's outer ring and off all its holes."""
-
-    def part_contains(part: Column) -> Column:
-        outer = F.element_at(part, 1)
-        holes = F.slice(part, 2, F.greatest(F.size(part) - 1, F.lit(0)))
-        return inside_ring(outer, px, py) & ~F.exists(holes, lambda h: covers_ring(h, px, py))
-
-    return F.exists(geometry, part_contains)
-
-
 def bounding_box(geometry: Column) -> dict[str, Column]:
     """Extremes over all vertices of all rings."""
     verts = F.flatten(F.flatten(geometry))

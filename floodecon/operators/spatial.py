@@ -1,10 +1,13 @@
 """Spatial joins of flooded points to polygon layers, planned as grid equi-joins.
 
-Each polygon's id is listed under the grid cells its bounding box touches, each point keys
-into one cell, and the equi-join on the cell id keeps the candidate pairs few; outlines
-join the candidates by id, so none is copied per cell. The exact test (even-odd rule with a boundary check, or point-to-edge distance) runs on
-the candidates only. Joins work on *distinct* points, which are bounded by the hazard
-grid however many cell-days arrive; results join back to the cell-days afterwards.
+Polygons are cut up before any point meets them. Each ring edge is listed under the grid
+cells it touches, and each ring under the cells whose lower left corner it surrounds. A
+point joins the rows of its own cell alone: the corner's side of a ring, changed by the
+edges between corner and point, is the point's side. A cell wholly inside a polygon has one
+row, whatever the outline's length, and a large outline is spread over its cells.
+
+Joins work on *distinct* points, which are bounded by the hazard grid however many
+cell-days arrive; results join back to the cell-days afterwards.
 """
 
 from __future__ import annotations
@@ -24,7 +27,10 @@ NEAREST_CELL_M = 100_000.0
 # Fallback distance limits, projected metres.
 REGION_LIMIT_M = 30_410.0
 PROTECTION_LIMIT_M = 30_000.0
-# Copies of polygons into grid cells above which the polygon side is shuffled, not broadcast.
+# Cells take in edges this close to them, degrees: far more than rounding can move an edge.
+CELL_PAD_DEG = 1e-9
+EDGE = ["ax", "ay", "bx", "by"]
+# Pieces of polygons in grid cells above which the polygon side is shuffled, not broadcast.
 POLYGON_CELL_ROWS = 500_000
 
 
@@ -37,56 +43,75 @@ def _grid_cells(lo: F.Column, hi: F.Column, size: float) -> F.Column:
     return F.sequence(F.floor(lo / size).cast("long"), F.floor(hi / size).cast("long"))
 
 
-def polygon_cells(polygons: DataFrame, size: float, geometry: str = "geometry", pad: float = 0.0) -> DataFrame:
-    """Each polygon once per grid cell its (padded) bounding box touches."""
-    box = geo.bounding_box(F.col(geometry))
-    return (
-        polygons.withColumns({k: v for k, v in box.items()})
-        .withColumn("cx", F.explode(_grid_cells(F.col("x_min") - pad, F.col("x_max") + pad, size)))
-        .withColumn("cy", F.explode(_grid_cells(F.col("y_min") - pad, F.col("y_max") + pad, size)))
-        .drop("x_min", "x_max", "y_min", "y_max")
-    )
+def _ring_edges(polygons: DataFrame, attrs: list[str]) -> DataFrame:
+    """Every ring edge, from (ax, ay) to (bx, by), with its ``part`` and ``ring`` (0: the outer one)."""
+    parts = polygons.select("polygon_id", *attrs, F.posexplode("geometry").alias("part", "_rings"))
+    rings = parts.select("polygon_id", *attrs, "part", F.posexplode("_rings").alias("ring", "_v"))
+    following = F.concat(F.slice("_v", 2, F.size("_v")), F.slice("_v", 1, 1))
+    edges = rings.select("polygon_id", *attrs, "part", "ring", F.explode(F.arrays_zip(F.col("_v").alias("a"), following.alias("b"))).alias("e"))
+    return edges.select("polygon_id", *attrs, "part", "ring", *(F.col(f"e.{end}.{axis}").alias(end + axis) for end in "ab" for axis in "xy"))
+
+
+def polygon_segments(polygons: DataFrame, attrs: list[str]) -> DataFrame:
+    """Every ring edge of every polygon, projected to Web Mercator metres: (polygon_id, attrs, ax, ay, bx, by)."""
+    return _ring_edges(polygons.withColumn("geometry", geo.project_geometry(F.col("geometry"))), attrs).drop("part", "ring")
+
+
+def _x_at(y: F.Column) -> F.Column:
+    """Where the line through an edge is at height ``y``; null for level edges."""
+    return F.try_divide((F.col("bx") - F.col("ax")) * (y - F.col("ay")), F.col("by") - F.col("ay")) + F.col("ax")
+
+
+def _crosses(x: F.Column, y: F.Column) -> F.Column:
+    """Whether an edge crosses the ray from (x, y) towards greater x."""
+    return ((F.col("ay") > y) != (F.col("by") > y)) & (x < _x_at(y))
+
+
+def polygon_pieces(polygons: DataFrame, cell_deg: float) -> DataFrame:
+    """Polygon rings by grid cell (cx, cy): edges that touch it, and a row without an edge if its corner is inside."""
+    edges = _ring_edges(polygons, [])
+    low, high = F.least("ay", "by"), F.greatest("ay", "by")
+    rows = edges.withColumn("cy", F.explode(_grid_cells(low - CELL_PAD_DEG, high + CELL_PAD_DEG, cell_deg)))
+    bottom = F.col("cy") * F.lit(cell_deg)
+    ends = [F.greatest(low, bottom - CELL_PAD_DEG), F.least(high, bottom + cell_deg + CELL_PAD_DEG)]
+    ends = [F.when(low == high, F.col(x)).otherwise(_x_at(y)) for x, y in zip(("ax", "bx"), ends, strict=True)]  # clipped to the row of cells
+    touched = rows.withColumn("cx", F.explode(_grid_cells(F.least(*ends) - CELL_PAD_DEG, F.greatest(*ends) + CELL_PAD_DEG, cell_deg)))
+
+    ring = ["polygon_id", "part", "ring"]
+    crossings = rows.where((F.col("ay") > bottom) != (F.col("by") > bottom)).groupBy(*ring, "cy").agg(F.collect_list(_x_at(bottom)).alias("xs"))
+    columns = crossings.select("*", F.explode(_grid_cells(F.array_min("xs"), F.array_max("xs"), cell_deg)).alias("cx"))
+    inside = columns.where(F.size(F.filter("xs", lambda x: F.col("cx") * F.lit(cell_deg) < x)) % 2 == 1)
+    return touched.select(*ring, "cx", "cy", *EDGE).unionByName(inside.select(*ring, "cx", "cy"), allowMissingColumns=True)
 
 
 def join_within(points: DataFrame, polygons: DataFrame, attrs: Iterable[str], cell_deg: float = WITHIN_CELL_DEG) -> DataFrame:
     """Every (point, containing polygon); a point in none keeps one row with nulls.
 
-    ``polygons`` has polygon_id, geometry (degrees) and the ``attrs`` columns. A point on
-    a boundary is not contained; overlapping polygons give several rows.
+    ``polygons`` has a unique polygon_id, geometry (degrees) and the ``attrs`` columns. A point
+    on a boundary is not contained; overlapping polygons give several rows.
     """
     attrs = list(attrs)
-    shapes = polygons.select("polygon_id", "geometry", *attrs)
-    cells = polygon_cells(shapes, cell_deg).select("polygon_id", "cx", "cy").distinct()
-    keyed = points.select(
-        "lon", "lat", F.floor(F.col("lon") / cell_deg).cast("long").alias("cx"), F.floor(F.col("lat") / cell_deg).cast("long").alias("cy")
-    )
-    hits = (
-        keyed.join(broadcast_if_small(cells, POLYGON_CELL_ROWS), ["cx", "cy"])
-        .join(shapes, "polygon_id")  # outlines differ in size too much to be broadcast by their number
-        .where(geo.contains(F.col("geometry"), F.col("lon"), F.col("lat")))
-        .select("lon", "lat", "polygon_id", *attrs)
-    )
-    return points.select("lon", "lat").join(hits, ["lon", "lat"], "left")
-
-
-def polygon_segments(polygons: DataFrame, attrs: list[str]) -> DataFrame:
-    """Every ring edge of every polygon, projected to Web Mercator metres: (polygon_id, attrs, ax, ay, bx, by)."""
-    projected = polygons.select("polygon_id", *attrs, geo.project_geometry(F.col("geometry")).alias("g"))
-    rings = projected.select("polygon_id", *attrs, F.explode(F.flatten("g")).alias("ring"))
-    return rings.select(
-        "polygon_id",
-        *attrs,
-        F.posexplode(F.arrays_zip(F.col("ring"), F.concat(F.slice("ring", 2, F.size("ring")), F.slice("ring", 1, 1)))).alias(
-            "i", "e"
-        ),
-    ).select(
-        "polygon_id",
-        *attrs,
-        F.col("e.ring.x").alias("ax"),
-        F.col("e.ring.y").alias("ay"),
-        F.col("e.1.x").alias("bx"),
-        F.col("e.1.y").alias("by"),
+    pieces = broadcast_if_small(polygon_pieces(polygons, cell_deg), POLYGON_CELL_ROWS)
+    x, y = F.col("lon"), F.col("lat")
+    keyed = points.select("lon", "lat", F.floor(x / cell_deg).cast("long").alias("cx"), F.floor(y / cell_deg).cast("long").alias("cy"))
+    left, bottom = F.col("cx") * F.lit(cell_deg), F.col("cy") * F.lit(cell_deg)
+    # Over a whole ring the last two terms cancel; with them, edges outside the cell count 0.
+    turns = [_crosses(x, y), _crosses(left, bottom)]
+    turns += [((F.col(f"{end}y") > bottom) != (F.col(f"{end}y") > y)) & (left < F.col(f"{end}x")) for end in "ab"]
+    changes = F.when(F.col("ax").isNull(), F.lit(1)).otherwise(sum((F.coalesce(t, F.lit(False)).cast("int") for t in turns), F.lit(0)))
+    ax, ay, bx, by = (F.col(name) for name in EDGE)
+    on_line = (bx - ax) * (y - ay) - (by - ay) * (x - ax) == 0
+    on_edge = F.coalesce(on_line & x.between(F.least(ax, bx), F.greatest(ax, bx)) & y.between(F.least(ay, by), F.greatest(ay, by)), F.lit(False))
+    sides = (
+        keyed.join(pieces, ["cx", "cy"])
+        .groupBy("lon", "lat", "polygon_id", "part", "ring")
+        .agg((F.sum(changes) % 2 == 1).alias("odd"), F.max(on_edge).alias("on"))
     )
+    in_outer = F.max((F.col("ring") == 0) & F.col("odd") & ~F.col("on"))
+    in_hole = F.max((F.col("ring") > 0) & (F.col("odd") | F.col("on")))
+    hits = sides.groupBy("lon", "lat", "polygon_id", "part").agg(in_outer.alias("outer"), in_hole.alias("hole")).where("outer and not hole")
+    named = hits.select("lon", "lat", "polygon_id").distinct().join(broadcast_if_small(polygons.select("polygon_id", *attrs)), "polygon_id")
+    return points.select("lon", "lat").join(named.select("lon", "lat", "polygon_id", *attrs), ["lon", "lat"], "left")
 
 
 def segment_cells(segments: DataFrame, size: float, pad: float) -> DataFrame:
