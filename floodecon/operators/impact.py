@@ -105,3 +105,29 @@ def closest_year_impact(
             null_safe_share(F.col("prodloss"), F.col("gva_at_ref")).alias("prodloss_share_ref"),
         )
     )
+
+
+def covered_years(years: Iterable[int], name: str) -> tuple[int, int]:
+    """First and last year of a table edition; ValueError if it has none or lacks one in between."""
+    found = sorted(set(years))
+    if not found:
+        raise ValueError(f"no tables of edition {name!r}")
+    gaps = sorted(set(range(found[0], found[-1] + 1)) - set(found))
+    if gaps:
+        raise ValueError(f"edition {name!r} lacks years {gaps} inside its range")
+    return found[0], found[-1]
+
+
+def period_comparison(events: DataFrame, period_years: dict[str, tuple[int, int]]) -> DataFrame:
+    """Per region and period: events, events a year and run, mean damage and mean capital share.
+
+    ``events`` has mrio_region, period, model, total_event_dmg and capital_share. A period's
+    runs are those with any event in it, whatever the region.
+    """
+    runs = events.groupBy("period").agg(F.countDistinct("model").alias("_runs"))
+    years = F.create_map(*[x for name, (first, last) in period_years.items() for x in (F.lit(name), F.lit(last - first + 1))])
+    means = events.groupBy("mrio_region", "period").agg(
+        F.count(F.lit(1)).alias("events"), F.avg("total_event_dmg").alias("mean_dmg"), F.avg("capital_share").alias("mean_capital_share")
+    )
+    rate = F.col("events") / F.try_element_at(years, F.col("period")) / F.col("_runs")
+    return means.join(F.broadcast(runs), "period").select("mrio_region", "period", "events", rate.alias("events_per_year"), "mean_dmg", "mean_capital_share")

@@ -4,42 +4,54 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from floodecon.config import checkpoint
+
 PERCENTS = (1, 5, 10, 33, 50, 66, 75, 80, 90, 99)
 # Classes of representative events, in priority order.
 CLASSES = ("min",) + tuple(f"{p}%" for p in PERCENTS) + ("max",)
 EVENT_KEY = ["source_period", "model", "event_id"]
 
 
+def value_ranks(df: DataFrame, group: str, value: str, *also: Column) -> DataFrame:
+    """Each group's distinct values with the ranks they take: (group, value, _equal, _start, _n, also).
+
+    A value fills the 0-based ranks from ``_start`` on, one for each of its ``_equal`` rows, of
+    the group's ``_n``. ``also`` are further aggregates per value. Values are spread over
+    partitions by range and only counts pass between these, so a group of any size is spread too.
+    """
+    known = df.where(F.col(value).isNotNull() & F.col(group).isNotNull())
+    counted = known.groupBy(group, value).agg(F.count(F.lit(1)).alias("_equal"), *also)
+    ranged = checkpoint(counted.repartitionByRange(group, value).withColumn("_part", F.spark_partition_id()))
+    parts = ranged.groupBy(group, "_part").agg(F.sum("_equal").alias("_rows"))
+    whole = Window.partitionBy(group)  # a row for each partition
+    parts = parts.select(group, "_part", (F.sum("_rows").over(whole.orderBy("_part")) - F.col("_rows")).alias("_before"), F.sum("_rows").over(whole).alias("_n"))
+    within = F.sum("_equal").over(Window.partitionBy(group, "_part").orderBy(value)) - F.col("_equal")
+    return ranged.withColumn("_within", within).join(parts, [group, "_part"]).withColumn("_start", F.col("_before") + F.col("_within")).drop("_part", "_before", "_within")
+
+
+def _holds(rank: Column) -> Column:
+    """Whether a row of :func:`value_ranks` is the value at ``rank``."""
+    return (rank >= F.col("_start")) & (rank < F.col("_start") + F.col("_equal"))
+
+
 def group_percentiles(df: DataFrame, group: str, value: str, percents: Sequence[int] = PERCENTS) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact interpolated percentiles per group.
 
     Percentile q of n sorted values sits at zero-based position q * (n - 1), linearly
     interpolated. Null values are ignored; groups without values have no row.
     """
-    v = df.where(F.col(value).isNotNull() & F.col(group).isNotNull())
-    qs = [p / 100.0 for p in percents]
-    agg = v.groupBy(group).agg(
-        F.count(value).alias("n"),
-        F.avg(value).alias("mean"),
-        F.stddev_samp(value).alias("std"),
-        F.min(value).alias("min"),
-        F.max(value).alias("max"),
-        F.percentile(value, qs).alias("_p"),
-    )
-    return agg.select(
-        group, "n", "mean", "std", "min", "max", *[F.col("_p")[i].alias(f"p{p}") for i, p in enumerate(percents)]
-    )
-
-
-def ranked(df: DataFrame, group: str, value: str, key: Iterable[str]) -> DataFrame:
-    """Non-null values with their 0-based rank in the group (ties by key) and the group size."""
-    key = list(key)
-    v = df.where(F.col(value).isNotNull() & F.col(group).isNotNull())
-    w = Window.partitionBy(group).orderBy(value, *key)
-    return v.withColumn("_rank", F.row_number().over(w) - 1).withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(group)))
+    sums = [F.count(value).alias("n"), F.avg(value).alias("mean"), F.stddev_samp(value).alias("std"), F.min(value).alias("min"), F.max(value).alias("max")]
+    overall = df.where(F.col(value).isNotNull() & F.col(group).isNotNull()).groupBy(group).agg(*sums)
+    scaled = [F.lit(p) * (F.col("_n") - 1) for p in percents]  # positions times 100, as whole numbers
+    ranks = [(F.floor(at / 100), F.ceil(at / 100)) for at in scaled]
+    ends = [F.max(F.when(_holds(rank), F.col(value))).alias(f"_{side}{p}") for p, pair in zip(percents, ranks, strict=True) for side, rank in zip("ab", pair, strict=True)]
+    found = value_ranks(df, group, value).groupBy(group).agg(*ends)
+    share = [F.lit(p) * (F.col("n") - 1) % 100 / 100 for p in percents]
+    between = [(F.col(f"_a{p}") + (F.col(f"_b{p}") - F.col(f"_a{p}")) * part).alias(f"p{p}") for p, part in zip(percents, share, strict=True)]
+    return overall.join(found, group).select(group, "n", "mean", "std", "min", "max", *between)
 
 
 def ceiling_match(df: DataFrame, targets: DataFrame, group: str, value: str, key: Iterable[str]) -> DataFrame:
@@ -68,23 +80,13 @@ def representative_events(df: DataFrame, group: str, value: str, key: Iterable[s
     the list and with the lowest event key among events of that value.
     """
     key = list(key)
-    r = ranked(df, group, value, key)
-    n = F.col("_n")
-    idx_of = [F.lit(0)] + [F.floor((F.lit(p) * (n - 1) + 99) / 100) for p in PERCENTS] + [n - 1]
-    targets = r.select(group, "_n").distinct().select(
-        group,
-        F.posexplode(F.array(*[i.cast("long") for i in idx_of])).alias("_class_pos", "_rank"),
-    )
-    at = r.join(targets, [group, "_rank"]).select(group, "_class_pos", F.col(value).alias("_target"))
-    first_class = at.groupBy(group, "_target").agg(F.min("_class_pos").alias("_class_pos"))
-    lowest = r.groupBy(group, F.col(value).alias("_target")).agg(F.min(F.struct(*key)).alias("_k"))
+    ranks = value_ranks(df, group, value, F.min(F.struct(*key)).alias("_k"))
+    last = F.col("_n") - 1
+    sought = F.array(F.lit(0).cast("long"), *[F.floor((F.lit(p) * last + 99) / 100) for p in PERCENTS], last)
+    first = F.array_position(F.transform(sought, _holds), F.lit(True))
     classes = F.array(*[F.lit(c) for c in CLASSES])
-    return first_class.join(lowest, [group, "_target"]).select(
-        group,
-        F.element_at(classes, F.col("_class_pos") + 1).alias("class"),
-        *[F.col(f"_k.{k}").alias(k) for k in key],
-        F.col("_target").alias(value),
-    )
+    chosen = ranks.withColumn("_class", first).where("_class > 0")
+    return chosen.select(group, F.element_at(classes, F.col("_class").cast("int")).alias("class"), *[F.col(f"_k.{k}").alias(k) for k in key], value)
 
 
 def nth_per_group(df: DataFrame, group: str, value: str, key: Iterable[str], positions: Sequence[int]) -> DataFrame:

@@ -105,14 +105,8 @@ def closest_year_impact(
     inp = inputs or ImpactInputs(spark, root)
     _, ref_base, ref_first = reference_table(inp.io, inp.mrio)
     basename = basename or ref_base
-    years = sorted(
-        int(r.year) for r in inp.io.tables.where(F.col("basename") == basename).select("year").distinct().collect()
-    )
-    if not years:
-        raise ValueError(f"no tables of edition {basename!r}")
-    gaps = sorted(set(range(years[0], years[-1] + 1)) - set(years))
-    if gaps:
-        raise ValueError(f"edition {basename!r} lacks years {gaps} inside its range")
+    listed = inp.io.tables.where(F.col("basename") == basename).select("year").distinct().collect()
+    years = impact.covered_years([int(r.year) for r in listed], basename)
     ref_year = ref_year if ref_year is not None else (ref_first if basename == ref_base else years[0])
     ref_table = f"{basename}_{ref_year}_full_sectors_full_regions"
     totals = accounts.regional_totals(inp.io.panel()).join(
@@ -120,7 +114,7 @@ def closest_year_impact(
     ).where(F.col("basename") == basename)
     by_year = impact.merge_split_regions(totals.select("region", "year", "gva"), inp.split, ["gva"], ["region", "year"])
     loss = inp.prodloss(aff_sectors, ref_table)
-    return impact.closest_year_impact(inp.events(), by_year, years[0], years[-1], ref_year, loss)
+    return impact.closest_year_impact(inp.events(), by_year, *years, ref_year, loss)
 
 
 def capital_shares(
@@ -198,25 +192,6 @@ def nth_per_group(
 def period_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Per region and period: events, yearly rate per run, mean damage and mean capital share."""
     inp = ImpactInputs(spark, root)
-    ev = inp.events().select("source_period", "period", "model", "event_id", "total_event_dmg")
-    joined = ev.join(inp.shares().select("source_period", "model", "event_id", "mrio_region", "capital_share"),
-                     ["source_period", "model", "event_id"])
-    models = ev.groupBy("period").agg(F.countDistinct("model").alias("_models"))
-    years = F.create_map(*[x for p, (a, b) in PERIOD_YEARS.items() for x in (F.lit(p), F.lit(b - a + 1))])
-    return (
-        joined.groupBy("mrio_region", "period")
-        .agg(
-            F.count(F.lit(1)).alias("events"),
-            F.avg("total_event_dmg").alias("mean_dmg"),
-            F.avg("capital_share").alias("mean_capital_share"),
-        )
-        .join(F.broadcast(models), "period")
-        .select(
-            "mrio_region",
-            "period",
-            "events",
-            (F.col("events") / F.try_element_at(years, F.col("period")) / F.col("_models")).alias("events_per_year"),
-            "mean_dmg",
-            "mean_capital_share",
-        )
-    )
+    key = ["source_period", "model", "event_id"]
+    shares = inp.shares().select(*key, "mrio_region", "capital_share")
+    return impact.period_comparison(inp.events().select(*key, "period", "total_event_dmg").join(shares, key), PERIOD_YEARS)
