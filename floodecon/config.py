@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -46,14 +47,49 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/floodecon/{name}-{uuid.uuid4().hex[:12]}"
 
 
+class _Made(threading.local):
+    """Lists that record the temporary folders which this thread makes."""
+
+    def __init__(self) -> None:
+        self.lists: list[list[str]] = []
+
+
+_made = _Made()
+
+
+def _folder(spark: SparkSession, path: str):
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()), folder
+
+
 def temporary_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder as :func:`run_dir` gives, removed when the session ends."""
     path = run_dir(spark, name)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    files, folder = _folder(spark, path)
+    files.deleteOnExit(folder)
+    for made in _made.lists:
+        made.append(path)
     return path
 
 
+@contextmanager
+def temporary_folders() -> Iterator[list[str]]:
+    """Lists the temporary folders made within the block, to be dropped before the session ends."""
+    made: list[str] = []
+    _made.lists.append(made)
+    try:
+        yield made
+    finally:
+        _made.lists = [other for other in _made.lists if other is not made]
+
+
+def drop_folders(spark: SparkSession, made: list[str]) -> None:
+    """Remove folders that :func:`temporary_folders` listed, and empty the list."""
+    while made:
+        files, folder = _folder(spark, made.pop())
+        files.delete(folder, True)
+
+
 @contextmanager
 def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
     """Delete each action's shuffle files as it ends, instead of when the driver collects garbage.
