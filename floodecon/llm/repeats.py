@@ -8,7 +8,7 @@ each distinct one once with the least id of its documents. Tasks then sort the s
 whole anchor groups; strings with ``length`` bytes in common adjoin, and the least id among
 them is where the string occurs first. Copies of a whole text are settled by their digest.
 
-An anchor found in more than ``WIDE`` documents can have any number of pieces. Its strings
+An anchor found more than ``WIDE`` times can have any number of pieces. Its strings
 are filed one by one under their own hashes, so that no group outgrows a task.
 """
 
@@ -27,13 +27,14 @@ from floodecon.config import stored
 from floodecon.llm import textblocks
 from floodecon.llm.streams import groups
 from floodecon.llm.suffixes import common_prefixes, suffix_array
-from floodecon.llm.textblocks import Block, mix
+from floodecon.llm.textblocks import Block
 
 ANCHOR = 20
 WIDE = 10_000
 SORT_BYTES = 1 << 20  # pieces whose suffixes are sorted together, at least one group
 
 _OFFSET_BITS = 24
+_ODD = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9))
 
 
 class Pieces(NamedTuple):
@@ -58,7 +59,10 @@ def pieces(block: Block, length: int) -> Pieces:
         padded = np.concatenate([part, np.zeros(8, np.uint8)])
         words = np.ndarray((len(part) + 1,), "<u8", padded, 0, (1,)).astype(np.uint64)
         count = len(part) - ANCHOR + 1
-        hashes = mix(words[:count] * np.uint64(0x9E3779B97F4A7C15) + mix(words[8 : 8 + count]) + words[ANCHOR - 8 : ANCHOR - 8 + count])
+        hashes = words[:count] * _ODD[0]
+        for k in (8, ANCHOR - 8):  # words of eight bytes that cover the anchor
+            hashes = (hashes ^ (hashes >> np.uint64(32)) ^ words[k : k + count]) * _ODD[1]
+        hashes ^= hashes >> np.uint64(29)
         mask = np.uint64((1 << _OFFSET_BITS) - 1)
         least = (hashes & ~mask) | np.arange(count, dtype=np.uint64)
         reach, room = 1, length - ANCHOR + 1
@@ -84,33 +88,23 @@ def _signed(hashes: np.ndarray) -> pa.Array:
     return pa.array(hashes.view(np.int64))
 
 
-def shared_anchors(texts: DataFrame, length: int) -> DataFrame:
-    """(anchor, wide): anchors that two different texts have; wide if over ``WIDE`` documents do."""
+def anchors_of(texts: DataFrame, length: int, name: str) -> DataFrame:
+    """(name, anchor) of every text, each pair at least once; ``name`` is a column of longs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in textblocks.blocks(batch["text"]):
                 found = pieces(block, length)
-                pairs = np.unique(np.rec.fromarrays([found.text, found.anchors]))
-                names = batch["text_hash"].take(pa.array(pairs.f0 + block.first))
-                yield pa.RecordBatch.from_arrays([_signed(np.ascontiguousarray(pairs.f1)), names], ["anchor", "text_hash"])
-
-    met = texts.select("text_hash", "text").mapInArrow(run, "anchor long, text_hash long")
-    counted = met.groupBy("anchor").agg(F.min("text_hash").alias("low"), F.max("text_hash").alias("high"), F.count("*").alias("n"))
-    return counted.where("low < high").select("anchor", (F.col("n") > WIDE).alias("wide"))
+                names = batch[name].take(pa.array(found.text + block.first))
+                yield pa.RecordBatch.from_arrays([names, _signed(found.anchors)], [name, "anchor"])
 
+    return texts.select(name, "text").mapInArrow(run, f"{name} long, anchor long")
 
-def anchors_of(texts: DataFrame, length: int) -> DataFrame:
-    """(doc_id, anchor) of every document, each pair at least once."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in textblocks.blocks(batch["text"]):
-                found = pieces(block, length)
-                names = batch["doc_id"].take(pa.array(found.text + block.first))
-                yield pa.RecordBatch.from_arrays([names, _signed(found.anchors)], ["doc_id", "anchor"])
-
-    return texts.select("doc_id", "text").mapInArrow(run, "doc_id long, anchor long")
+def shared_anchors(texts: DataFrame, length: int) -> DataFrame:
+    """(anchor, wide): anchors that two different texts have; wide if found over ``WIDE`` times."""
+    counted = anchors_of(texts, length, "text_hash").groupBy("anchor").agg(F.min("text_hash").alias("low"), F.max("text_hash").alias("high"), F.count("*").alias("n"))
+    return counted.where("low < high").select("anchor", (F.col("n") > WIDE).alias("wide"))
 
 
 def cut_shared(texts: DataFrame, length: int) -> DataFrame:
@@ -213,24 +207,25 @@ def whole_copies(texts: DataFrame) -> DataFrame:
     return digests.join(first, ["text_hash", "second", "n_bytes"]).where("doc_id > first").select("doc_id", "text_hash", "n_bytes").distinct()
 
 
-CUT = T.StructType([T.StructField("kept", T.BinaryType()), *(T.StructField(name, T.LongType()) for name in ("n_bytes", "n_removed", "n_spans"))])
+CUT = T.StructType([T.StructField("kept", T.BinaryType()), T.StructField("n_spans", T.LongType())])
 
 
 @F.arrow_udf(CUT)
 def _cut(text: pa.Array, spans: pa.Array) -> pa.Array:
-    """Texts without their spans, which may overlap or touch."""
+    """Texts without their spans, which may overlap or touch; null for null texts."""
     out = []
-    for value, cuts in zip(text, spans, strict=True):
-        data, kept, at, n_spans = (value.as_py() or "").encode(), [], 0, 0
-        for cut in sorted((c["a"], c["b"]) for c in cuts.as_py() or []):
+    for value, cuts in zip(text.cast(pa.binary()).to_pylist(), spans.to_pylist(), strict=True):
+        if value is None:
+            out.append(None)
+            continue
+        kept, at, n_spans = [], 0, 0
+        for cut in sorted((c["a"], c["b"]) for c in cuts):
             if cut[0] > at or not n_spans:
-                kept.append(data[at : cut[0]])
+                kept.append(value[at : cut[0]])
                 n_spans += 1
             at = max(at, cut[1])
-        kept.append(data[at:])
-        rest = b"".join(kept)
-        out.append({"kept": rest, "n_bytes": len(data), "n_removed": len(data) - len(rest), "n_spans": n_spans})
-    return pa.array(out, pa.struct([("kept", pa.binary()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
+        out.append({"kept": b"".join([*kept, value[at:]]), "n_spans": n_spans})
+    return pa.array(out, pa.struct([("kept", pa.binary()), ("n_spans", pa.int64())]))
 
 
 def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
@@ -240,17 +235,17 @@ def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
     copies = stored(whole_copies(texts), "copies")
     shared = stored(shared_anchors(texts, length), "anchors")
 
-    met = anchors_of(texts, length).join(shared, "anchor").select("doc_id", F.when(~F.col("wide"), F.col("anchor")).alias("n"), F.when(F.col("wide"), F.col("anchor")).alias("w"))
+    met = anchors_of(texts, length, "doc_id").join(shared.hint("shuffle_hash"), "anchor").select("doc_id", F.when(~F.col("wide"), F.col("anchor")).alias("n"), F.when(F.col("wide"), F.col("anchor")).alias("w"))
     met = met.withColumn("c", F.lit(None).cast("long"))
     skip = copies.select("doc_id", *(F.lit(None).cast("long").alias(name) for name in "nw"), F.col("text_hash").alias("c"))
     lists = met.unionByName(skip).groupBy("doc_id").agg(*(F.collect_set(a).alias(b) for a, b in (("n", "narrow"), ("w", "wide"), ("c", "copied"))))
-    chosen = texts.join(lists, "doc_id").where(~F.array_contains("copied", F.col("text_hash"))).where(F.size("narrow") + F.size("wide") > 0)
+    chosen = texts.join(lists.hint("shuffle_hash"), "doc_id").where(~F.array_contains("copied", F.col("text_hash"))).where(F.size("narrow") + F.size("wide") > 0)
     cut = stored(cut_shared(chosen, length), "pieces")
 
     distinct = cut.groupBy("family", "piece").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     first = stored(first_holders(distinct, length), "first-holders")
     places = cut.select("doc_id", "text_hash", "start", "family", F.xxhash64("piece").alias("piece_hash"))
-    found = places.join(first, ["family", "piece_hash"]).select("doc_id", "text_hash", "start", F.inline("runs")).where("doc < doc_id")
+    found = places.join(first.hint("shuffle_hash"), ["family", "piece_hash"]).select("doc_id", "text_hash", "start", F.inline("runs")).where("doc < doc_id")
     spans = found.select("doc_id", "text_hash", (F.col("start") + F.col("a")).alias("a"), (F.col("start") + F.col("b") + length).alias("b"))
     spans = spans.unionByName(copies.select("doc_id", "text_hash", F.lit(0).cast("long").alias("a"), F.col("n_bytes").alias("b")))
     return stored(spans.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("a", "b")).alias("spans")), "spans")
@@ -265,4 +260,7 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     """
     spans = repeated_spans(documents, length)
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
-    return rows.join(spans, ["doc_id", "text_hash"], "left").select("doc_id", _cut("text", "spans").alias("c")).select("doc_id", "c.*")
+    joined = rows.join(spans.hint("shuffle_hash"), ["doc_id", "text_hash"], "left")
+    cut = joined.select("doc_id", "text", _cut(F.when(F.col("spans").isNotNull(), F.col("text")), "spans").alias("c"))
+    left = cut.select("doc_id", F.coalesce("c.kept", F.col("text").cast("binary")).alias("kept"), F.octet_length("text").cast("long").alias("n_bytes"), "c.n_spans")
+    return left.select("doc_id", "kept", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), F.coalesce("n_spans", F.lit(0)).alias("n_spans"))

@@ -23,6 +23,31 @@ def _smaller_than_next(data: np.ndarray) -> np.ndarray:
     return np.repeat(rises, np.diff(ends, prepend=-1))
 
 
+def _by_bytes(keys: list[np.ndarray]) -> np.ndarray:
+    """Order of rows by ``keys``, the first one first; rows equal in all keys come in any order.
+
+    Later keys are looked at only for rows that agree so far with others they differ from.
+    """
+    order = np.argsort(keys[0])
+    equal = np.ones(max(len(order) - 1, 0), bool)  # to the row before, in the keys so far
+    for k in range(1, len(keys)):
+        before = keys[k - 1][order]
+        equal &= before[1:] == before[:-1]
+        rest = equal.copy()
+        for key in keys[k:]:
+            ahead = key[order]
+            rest &= ahead[1:] == ahead[:-1]
+        group = np.cumsum(np.append(True, ~equal)) if len(order) else order
+        mixed = np.zeros(len(order) + 1, bool)
+        mixed[group[1:][equal & ~rest]] = True
+        places = np.flatnonzero(mixed[group])
+        if not len(places):
+            break
+        rows = order[places]
+        order[places] = rows[np.lexsort((keys[k][rows], group[places]))]
+    return order
+
+
 def suffix_array(data: np.ndarray, depth: int, wanted: np.ndarray | None = None) -> np.ndarray:
     """Starts of the ``wanted`` suffixes (default: all) in the order of their first ``depth`` bytes.
 
@@ -35,9 +60,7 @@ def suffix_array(data: np.ndarray, depth: int, wanted: np.ndarray | None = None)
     needed = np.ones(size, bool)
     if wanted is not None:  # those that are induced need all up to the next sorted one
         following = np.minimum.accumulate(np.where(smaller, np.arange(size), size - 1)[::-1])[::-1]
-        edges = np.zeros(size + 1, np.int64)
-        edges[np.flatnonzero(wanted)] += 1
-        np.subtract.at(edges, following[wanted] + 1, 1)
+        edges = np.append(wanted, False).astype(np.int64) - np.bincount(following[wanted] + 1, minlength=size + 1)
         needed = np.cumsum(edges[:-1]) > 0
 
     direct = np.flatnonzero(needed & smaller)
@@ -45,7 +68,8 @@ def suffix_array(data: np.ndarray, depth: int, wanted: np.ndarray | None = None)
     keys = [words[np.minimum(direct + k, size)] for k in range(0, depth, 8)]
     if depth % 8:
         keys[-1] = keys[-1] >> np.uint64(64 - 8 * (depth % 8))
-    direct = direct[np.lexsort([np.minimum(size - direct, depth), *keys[::-1]])]
+    short = direct + depth > size  # the zeros after the end must not pass for bytes
+    direct = direct[_by_bytes([*keys, np.where(short, size - direct, depth)] if short.any() else keys)]
 
     bounds = np.searchsorted(data[direct], np.arange(257))
     induced: list[list[np.ndarray]] = [[] for _ in range(256)]
