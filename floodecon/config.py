@@ -106,14 +106,14 @@ def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(name) if before is None else spark.conf.set(name, before)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` as Parquet to a temporary shared folder and read it back.
 
     Cuts lineage like a checkpoint, but keeps columns prunable and compressed.
     """
     path = temporary_dir(df.sparkSession, name)
     with shuffles_dropped(df.sparkSession):
-        df.write.parquet(path)
+        df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -58,7 +58,8 @@ class IOInputs:
         return iotable.repair_negative_demand(self.parsed.y)
 
     def output(self) -> DataFrame:
-        return iotable.gross_output(self.industries, self.z, self.y_repaired())
+        """Gross output of every industry, summed within its own line of the sheet."""
+        return self.industries.select("table_id", "region", "sector", "output")
 
     def raw_value_added(self) -> DataFrame:
         return accounts.raw_value_added(self.output(), self.z)

@@ -60,11 +60,12 @@ class ParsedSheets(NamedTuple):
     """Lazily defined long-form views of a set of sheets."""
 
     tables: DataFrame  # table_name, table_id, basename, year, n, width
-    industries: DataFrame  # table_id, line_no, region, sector, published_total, fd_total, n_cells
+    industries: DataFrame  # table_id, line_no, region, sector, published_total, fd_total, n_cells, output
     z: DataFrame  # table_id, src_region, src_sector, dst_region, dst_sector, value (nonzero)
     y: DataFrame  # table_id, src_region, src_sector, dst_region, category, value (nonzero, as published)
     z_header: DataFrame  # table_id, position, region, sector of the square block's columns
     fd_header: DataFrame  # table_id, first final-demand column label
+    unreadable: DataFrame  # table_id, line_no, region, sector, column, text of values that are no numbers
 
 
 def parse_sheets(sheets: DataFrame) -> ParsedSheets:
@@ -105,11 +106,16 @@ def parse_sheets(sheets: DataFrame) -> ParsedSheets:
     def positions(lo: Column, hi: Column) -> Column:
         return F.when(hi >= lo, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))
 
-    fd_sum = F.aggregate(
-        F.transform(positions(first_fd, last_fd), lambda p: number(F.try_element_at(cells, p))),
-        F.lit(0.0),
-        lambda acc, v: acc + v,
-    )
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v)
+
+    def numbers(first: Column, count: Column) -> Column:
+        return F.transform(F.slice(cells, first, F.greatest(count, F.lit(0))), number)
+
+    demand = numbers(first_fd, last_fd - first_fd + 1)
+    fd_sum = total(demand)
+    # A seller whose demand adds up to less than nothing loses its negative cells.
+    repaired = F.when(fd_sum < 0, total(F.filter(demand, lambda v: v > 0))).otherwise(fd_sum)
     industries = lined.select(
         "table_id",
         "line_no",
@@ -118,7 +124,11 @@ def parse_sheets(sheets: DataFrame) -> ParsedSheets:
         number_or_null(F.try_element_at(cells, width)).alias("published_total"),
         fd_sum.alias("fd_total"),
         F.size(cells).alias("n_cells"),
+        (total(numbers(first_z, n)) + repaired).alias("output"),
     )
+    texts = F.transform(F.slice(cells, first_z, F.size(cells)), lambda c, i: F.struct((i + LABEL_CELLS).alias("column"), c.alias("text")))
+    wrong = F.filter(texts, lambda c: (F.trim(c["text"]) != "") & F.trim(c["text"]).try_cast("double").isNull())
+    unreadable = lined.select("table_id", "line_no", cells[0].alias("region"), cells[1].alias("sector"), F.inline(wrong))
 
     def block(lo: Column, hi: Column) -> Column:
         return F.explode(
@@ -183,7 +193,7 @@ def parse_sheets(sheets: DataFrame) -> ParsedSheets:
         F.try_element_at(F.col("h_sector"), F.col("n") + LABEL_CELLS + 1).alias("sector"),
     )
     return ParsedSheets(
-        tables.drop("h_region", "h_sector"), industries, z, y, z_header, fd_header
+        tables.drop("h_region", "h_sector"), industries, z, y, z_header, fd_header, unreadable
     )
 
 

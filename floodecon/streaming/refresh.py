@@ -20,7 +20,7 @@ from floodecon import schemas
 from floodecon.operators import spatial
 from floodecon.plans.hazard import DEFAULT_MRIO, DEFAULT_THRESHOLD, RUN_KEYS, FloodInputs
 from floodecon.sources.floods import tagged_cells
-from floodecon.sources.tables import read_table
+from floodecon.sources.tables import read_if_written, read_table
 from floodecon.streaming.landing import read_landing
 
 EVENT_PARTITIONS = ["period", "model", "mrio_region"]
@@ -117,9 +117,7 @@ def current_events(spark: SparkSession, store: str) -> DataFrame:
     rebuilt = spark.read.parquet(f"{store}/rebuilt")
     latest = rebuilt.groupBy(*RUN_KEYS).agg(F.max_by("has_events", "batch_id").alias("has_events"))
     gone = latest.where(~F.col("has_events")).select(*RUN_KEYS)
-    try:
-        events = spark.read.parquet(f"{store}/events")
-        events.schema
-    except Exception:
+    events = read_if_written(spark, f"{store}/events")
+    if events is None:
         return spark.createDataFrame([], "model string, period string, event_id string, mrio_region string")
     return events.join(gone, RUN_KEYS, "left_anti")

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from floodecon.config import run_dir
-from floodecon.plans import storage
+from floodecon.plans import economy, storage
 from floodecon.sources import datasets
+from floodecon.sources.tables import read_if_written
 
 
 def test_dataset_round_trip(spark):
@@ -103,3 +104,37 @@ def test_a_table_without_flows_is_listed(spark, small):
     idle = [line if i < 2 or i > 5 else [*line[:3], *[""] * 7] for i, line in enumerate(SHEET)]
     rows = storage.scan_io_collection(spark, _folder(spark, small, {f"{name}-2001": SHEET, f"{name}-2002": idle})).collect()
     assert sorted((r.year, r.n_flows) for r in rows) == [(2001, 15), (2002, 0)]
+
+
+def test_rewriting_a_table_that_lost_its_flows_leaves_none(spark, small):
+    name = spark.read.parquet(f"{small}/io_editions.parquet").first().basename
+    idle = [line if i < 2 or i > 5 else [*line[:3], *[""] * 7] for i, line in enumerate(SHEET)]
+    path = run_dir(spark, "test-store")
+    for flows, sheet in ((15, SHEET), (0, idle), (15, SHEET)):
+        report = storage.write_io_table(spark, _folder(spark, small, {f"{name}-2001": sheet}), store=path).collect()
+        assert [r.n_flows for r in report] == [flows]
+        assert storage.IOStore(spark, path).read("io_z", storage.schemas.IO_Z).count() == flows
+
+
+def test_values_that_are_no_numbers_are_listed(spark, small):
+    name = spark.read.parquet(f"{small}/io_editions.parquet").first().basename
+    sheet = [line if i != 3 else [*line[:3], "n/a", " ", *line[5:]] for i, line in enumerate(SHEET)]
+    store = storage.IOStore(spark, run_dir(spark, "test-store"))
+    storage.write_io_table(spark, _folder(spark, small, {f"{name}-2001": sheet}), store=store.path)
+    rows = store.read("io_unreadable", "line_no int, region string, sector string, column int, text string, table_id string").collect()
+    assert [(r.line_no, r.region, r.sector, r.column, r.text) for r in rows] == [(3, "A", "shop", 3, "n/a")]
+
+
+def test_only_missing_data_counts_as_none(spark, tmp_path):
+    assert read_if_written(spark, f"{tmp_path}/absent") is None
+    (tmp_path / "broken").mkdir()
+    (tmp_path / "broken" / "part-0.parquet").write_bytes(b"no parquet file")
+    with pytest.raises(Exception, match="part-0"):
+        read_if_written(spark, f"{tmp_path}/broken")
+
+
+def test_output_is_summed_within_each_line(spark, small):
+    """Farm B sells 4 to industries; its demand of -9 and 5 is below 0 in all, so only the 5 counts."""
+    name = spark.read.parquet(f"{small}/io_editions.parquet").first().basename
+    rows = economy.gross_output(spark, _folder(spark, small, {f"{name}-2001": SHEET})).collect()
+    assert {(r.region, r.sector): r.output for r in rows} == {("A", "farm"): 21.0, ("A", "shop"): 8.0, ("B", "farm"): 9.0, ("B", "shop"): 14.0}
