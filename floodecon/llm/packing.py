@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from floodecon.config import stored
+from floodecon.config import drop_folders, stored, temporary_folders
 from floodecon.llm.tokens import encoder
 
 GROUP_PIECES = 50_000  # pieces numbered together in one task
@@ -172,5 +172,12 @@ def sequences(packed: DataFrame) -> DataFrame:
 
 
 def pack_documents(documents: DataFrame, path: str, end_id: int, capacity: int) -> DataFrame:
-    """Encode, cut and pack ``documents``, keeping each piece's token ids."""
-    return pack(stored(cut(documents, path, end_id, capacity), "pieces"), capacity)
+    """Encode, cut and pack ``documents``, keeping each piece's token ids.
+
+    The result is stored, so that the ids' way to their places leaves nothing on disk.
+    """
+    with temporary_folders() as made:
+        pieces = stored(cut(documents, path, end_id, capacity), "pieces", "zstd")
+    placed = stored(pack(pieces, capacity), "placed", "zstd")
+    drop_folders(documents.sparkSession, made)
+    return placed
