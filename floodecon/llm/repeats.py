@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from floodecon.config import stored
 from floodecon.llm import textblocks
-from floodecon.llm.streams import groups
+from floodecon.llm.streams import whole_groups
 from floodecon.llm.suffixes import common_prefixes, suffix_array
 from floodecon.llm.textblocks import Block
 
@@ -186,15 +186,8 @@ def first_holders(distinct: DataFrame, length: int) -> DataFrame:
         return pa.RecordBatch.from_arrays([*(c.combine_chunks() for c in names.columns), lists], ["family", "piece_hash", "runs"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for family in groups(batches, "family"):
-            held.append(family)
-            size += family["piece"].nbytes
-            if size >= SORT_BYTES:
-                yield sort(pa.concat_tables(held))
-                held, size = [], 0
-        if held:
-            yield sort(pa.concat_tables(held))
+        for families in whole_groups(batches, "family", SORT_BYTES):
+            yield sort(families)
 
     named = distinct.select("family", "piece", F.xxhash64("piece").alias("piece_hash"), "low", "high")
     return named.repartition("family").sortWithinPartitions("family").mapInArrow(run, schema)

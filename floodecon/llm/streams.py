@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -27,3 +28,22 @@ def groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
                 held = []
     if held:
         yield pa.Table.from_batches(held)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, least: int) -> Iterator[pa.Table]:
+    """Tables of about ``least`` bytes or more that cut no group of consecutive rows with equal ``key``, a long."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size < least:
+            continue
+        table = pa.Table.from_batches(held)
+        keys = table[key].to_numpy()
+        ends = np.flatnonzero(keys[1:] != keys[:-1])
+        if len(ends):
+            yield table.slice(0, ends[-1] + 1)
+            held = table.slice(ends[-1] + 1).to_batches()
+            size = sum(rest.nbytes for rest in held)
+    if sum(rest.num_rows for rest in held):
+        yield pa.Table.from_batches(held)
