@@ -8,10 +8,11 @@ probability below 1e-5, and sets that agree in so many share at least one of any
 values, the rarest in the corpus first: a value that no other class has costs nothing,
 and passages that many documents share fall outside the prefix.
 
-Within a posting list, pairs are met at their first common posting only, skipped if
-already connected or below ``least_matches`` collisions, and confirmed on their full sets. Lists
-longer than ``LIST_BLOCK`` are compared block against block in separate tasks. Each task
-returns only the links of a spanning forest.
+Within a posting list, pairs are met at their first common posting only. Collisions are
+counted on the signatures first, and only classes that reach ``least_matches`` with another
+of their list fetch their texts. Their pairs are then confirmed on full sets, unless already
+connected. Lists longer than ``LIST_BLOCK`` are compared block against block in separate
+tasks. Each task returns only the links of a spanning forest.
 """
 
 from __future__ import annotations
@@ -112,25 +113,52 @@ def post(classes: DataFrame, matches: int) -> DataFrame:
     return prefix.join(classes.select("class", "signature"), "class").select("class", "signature", "posted", F.inline("found"))
 
 
-def _links(members: pa.Table, percent: int, size: int) -> pa.RecordBatch:
-    """Spanning links between the sets of one posting list, or of two blocks of a long one."""
-    place = members["place"][0].as_py()
-    names, side = members["class"].to_numpy(), members["side"].to_numpy()
-    signature = members["signature"].combine_chunks().values.to_numpy().reshape(-1, COORDINATES)
+def _collisions(members: pa.Table, matches: int) -> tuple[np.ndarray, np.ndarray]:
+    """Equal coordinates of all pairs in one posting list, and which pairs are to be confirmed there.
+
+    These have ``matches`` equal coordinates, no earlier common posting and, between two
+    blocks of a long list, different sides.
+    """
+    place, side = members["place"][0].as_py(), members["side"].to_numpy()
+    signature = members["signature"].combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
     posted = (members["posted"].to_numpy()[:, None] >> np.arange(place)) & 1 == 1
-    agree = np.zeros((len(names), len(names)), np.uint8)
+    agree = np.zeros((len(side), len(side)), np.uint8)
     met = np.zeros_like(agree, bool)
     for k in range(COORDINATES):
         equal = signature[:, None, k] == signature[None, :, k]
         agree += equal
         if k < place:
             met |= equal & posted[:, None, k] & posted[None, :, k]
-    open_pairs = np.triu((agree >= least_matches(percent)) & ~met, 1)
+    wanted = np.triu((agree >= matches) & ~met, 1)
     if side.any():
-        open_pairs &= side[:, None] != side[None, :]
-    if not open_pairs.any():
-        return pa.RecordBatch.from_pydict({"src": pa.array([], pa.int64()), "dst": pa.array([], pa.int64())})
+        wanted &= side[:, None] != side[None, :]
+    return agree, wanted
+
+
+def screen(postings: DataFrame, matches: int) -> DataFrame:
+    """Members of each posting list, or pair of its blocks, that may be similar to another there."""
+    blocks = F.ceil(F.col("holders") / LIST_BLOCK).cast("int")
+    block = F.pmod(F.xxhash64("class"), blocks).cast("int")
+    other = F.explode(F.sequence(F.lit(0), blocks - 1))
+    spread = postings.select("*", block.alias("block"), other.alias("other"))
+    name = F.concat_ws(":", "place", "value", F.least("block", "other"), F.greatest("block", "other"))
+    side = (F.col("block") > F.col("other")).cast("int")
+    rows = spread.select(name.alias("list"), "place", "class", side.alias("side"), "posted", "signature")
 
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for members in groups(batches, "list"):
+            _, wanted = _collisions(members, matches)
+            found = wanted.any(axis=0) | wanted.any(axis=1)
+            if found.any():
+                yield from members.filter(pa.array(found)).to_batches()
+
+    return rows.repartition("list").sortWithinPartitions("list").mapInArrow(likely, rows.schema)
+
+
+def _links(members: pa.Table, percent: int, size: int) -> pa.RecordBatch:
+    """Spanning links between the sets of one posting list, or of two blocks of a long one."""
+    names = members["class"].to_numpy()
+    agree, open_pairs = _collisions(members, least_matches(percent))
     sets = list(shingle_sets(members["text"].combine_chunks(), size))
     lengths = np.array([len(s) for s in sets])
     _, codes = np.unique(np.concatenate(sets), return_inverse=True)
@@ -154,21 +182,15 @@ def _links(members: pa.Table, percent: int, size: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({"src": pairs.max(axis=1), "dst": pairs.min(axis=1)})
 
 
-def link(postings: DataFrame, texts: DataFrame, percent: int, size: int) -> DataFrame:
+def link(candidates: DataFrame, texts: DataFrame, percent: int, size: int) -> DataFrame:
     """(src, dst) links between classes at least ``percent`` similar, enough to connect them."""
-    blocks = F.ceil(F.col("holders") / LIST_BLOCK).cast("int")
-    block = F.pmod(F.xxhash64("class"), blocks).cast("int")
-    other = F.explode(F.sequence(F.lit(0), blocks - 1))
-    spread = postings.select("*", block.alias("block"), other.alias("other"))
-    low, high = F.least("block", "other"), F.greatest("block", "other")
-    spread = spread.withColumns({"list": F.concat_ws(":", "place", "value", low, high), "side": (F.col("block") > F.col("other")).cast("int")})
-    rows = spread.join(texts, "class").select("list", "place", "class", "side", "posted", "signature", "text")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for members in groups(batches, "list"):
             yield _links(members, percent, size)
 
-    return rows.repartition("list").sortWithinPartitions("list").mapInArrow(compare, "src long, dst long").distinct()
+    rows = candidates.join(texts, "class").repartition("list").sortWithinPartitions("list")
+    return rows.mapInArrow(compare, "src long, dst long").distinct()
 
 
 def near_duplicates(documents: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
@@ -183,15 +205,16 @@ def near_duplicates(documents: DataFrame, percent: int = 80, size: int = 5) -> D
     named = signed.where("doc_id is not null and n_shingles > 0")
     first = F.min(F.struct("doc_id", "text_hash", "signature"))
     classes = checkpoint(named.groupBy("digest").agg(first.alias("f")).select("digest", F.col("f.doc_id").alias("class"), "f.text_hash", "f.signature"))
-    postings = checkpoint(post(classes, least_matches(percent)))
-    wanted = postings.select("class").distinct().join(classes, "class").select("class", "text_hash")
+    matches = least_matches(percent)
+    candidates = stored(screen(post(classes, matches), matches), "candidates")
+    wanted = candidates.select("class").distinct().join(classes, "class").select("class", "text_hash")
     texts = (
         documents.select(F.col("doc_id").alias("class"), "text", F.xxhash64("text").alias("text_hash"))
         .join(wanted, ["class", "text_hash"])
         .dropDuplicates(["class"])
         .select("class", "text")
     )
-    linked = connected_components(link(postings, texts, percent, size)).withColumnRenamed("node", "class")
+    linked = connected_components(link(candidates, texts, percent, size)).withColumnRenamed("node", "class")
     named_classes = classes.join(linked, "class", "left").select("digest", F.coalesce("component", "class").alias("component_id"))
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     joined = signed.join(named_classes, "digest", "left").select("doc_id", "n_shingles", component.alias("component_id"))
