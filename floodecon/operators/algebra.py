@@ -2,16 +2,19 @@
 
 A matrix of every table is held as dense square blocks, one row per
 (table_id, block row, block column) with the block as ``array<double>`` in row-major
-order. Products join the blocks on the inner block index and sum the block products
-per output block; Spark partitions and shuffles the blocks, NumPy multiplies one pair
-of blocks inside a task. The inverse (I - A)^-1 is the series I + A + A^2 + ...,
-summed by doubling: S <- S + S P and P <- P P with P = A^(2^m), which needs
-log2(terms) rounds. Each round is checkpointed into the shared folder; per-table
+order. Products join the blocks on the inner block index and add up the block products
+of an output block in a tree, ``FAN`` at a time; Spark partitions and shuffles the blocks,
+NumPy multiplies pairs of blocks inside a task. The inverse (I - A)^-1 is the series
+I + A + A^2 + ..., summed by doubling: S <- S + S P and P <- P P with P = A^(2^m), which
+needs log2(terms) rounds. S and P are stacked, so a round is one product and one checkpoint
+in the shared folder, and tables leave the rounds once they have converged. Per-table
 convergence scalars are the only values brought to the driver.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -24,7 +27,8 @@ BLOCK = 256
 MAX_BLOCK = 1024
 TOLERANCE = 1e-18
 DIVERGED = 1e100
-MAX_ROUNDS = 48
+MAX_ROUNDS = 48  # 2^48 terms: a series that still shrinks then is reported as not converged
+FAN = 8  # block products that one task adds up
 BLOCK_SCHEMA = "table_id string, bi long, bj long, blk array<double>"
 
 
@@ -95,22 +99,40 @@ def add(x: DataFrame, y: DataFrame, y_sign: float = 1.0) -> DataFrame:
     )
 
 
-def _multiply_sum(block: int):
+def _multiply_sum(block: int, plus_left: bool):
     def mul(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        _, bi, bj, _ = key
         acc = np.zeros((block, block))
-        for xa, ya in zip(pdf["xb"], pdf["yb"]):
-            acc += np.asarray(xa).reshape(block, block) @ np.asarray(ya).reshape(block, block)
-        return pd.DataFrame({"table_id": [key[0]], "bi": [key[1]], "bj": [key[2]], "blk": [acc.ravel()]})
+        for bk, xa, ya in zip(pdf["bk"], pdf["xb"], pdf["yb"]):
+            left = np.asarray(xa).reshape(block, block)
+            acc += left @ np.asarray(ya).reshape(block, block)
+            if plus_left and bk == bj and bi >= 0:
+                acc += left
+        return pd.DataFrame({"table_id": [key[0]], "bi": [bi], "bj": [bj], "part": [key[3]], "blk": [acc.ravel()]})
 
     return mul
 
 
-def matmul(x: DataFrame, y: DataFrame, block: int = BLOCK) -> DataFrame:
-    """Blockwise product per table: join on the inner block index, sum products per output block."""
+def _sum_blocks(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+    total = np.sum(np.stack(pdf["blk"].to_list()), axis=0)
+    return pd.DataFrame({"table_id": [key[0]], "bi": [key[1]], "bj": [key[2]], "part": [key[3]], "blk": [total]})
+
+
+def matmul(x: DataFrame, y: DataFrame, block: int, inner: int, plus_left: bool = False) -> DataFrame:
+    """Blockwise product per table, over at most ``inner`` inner blocks.
+
+    With ``plus_left``, ``x`` is added to the product in block rows from 0 on; ``y`` must
+    then hold all its diagonal blocks.
+    """
     xs = x.select("table_id", "bi", F.col("bj").alias("bk"), F.col("blk").alias("xb"))
     ys = y.select("table_id", F.col("bi").alias("bk"), "bj", F.col("blk").alias("yb"))
-    pairs = xs.join(ys, ["table_id", "bk"])
-    return pairs.groupBy("table_id", "bi", "bj").applyInPandas(_multiply_sum(block), BLOCK_SCHEMA)
+    keys, schema = ["table_id", "bi", "bj", "part"], f"{BLOCK_SCHEMA}, part long"
+    parent = F.floor(F.col("part") / FAN).cast("long")
+    pairs = xs.join(ys, ["table_id", "bk"]).withColumn("part", F.col("bk")).withColumn("part", parent)
+    sums, parts = pairs.groupBy(keys).applyInPandas(_multiply_sum(block, plus_left), schema), -(-inner // FAN)
+    while parts > 1:
+        sums, parts = sums.withColumn("part", parent).groupBy(keys).applyInPandas(_sum_blocks, schema), -(-parts // FAN)
+    return sums.drop("part")
 
 
 def max_abs(x: DataFrame) -> DataFrame:
@@ -127,41 +149,31 @@ def inverse_series(a: DataFrame, index: DataFrame, block: int = BLOCK, max_round
     shrink (spectral radius 1 or more) are reported unconverged and give no blocks.
     """
     eye = identity_blocks(index, block)
-    s = checkpoint(add(eye, a))
-    p = checkpoint(matmul(a, a, block))
-    tables = [r.table_id for r in index.select("table_id").distinct().collect()]
-    status = {t: None for t in tables}
-    rounds = {t: 1 for t in tables}
-    for _ in range(max_rounds):
-        sizes = {r.table_id: r.max_abs for r in max_abs(p).collect()}
-        active = []
-        for t in tables:
-            if status[t] is not None:
-                continue
-            m = sizes.get(t, 0.0)
-            if m is None or m <= TOLERANCE:
-                status[t] = True
-            elif not np.isfinite(m) or m > DIVERGED:
-                status[t] = False
-            else:
-                active.append(t)
+    sizes = {r.table_id: r.n for r in index.select("table_id", "n").distinct().collect()}
+    inner = -(-max(sizes.values(), default=1) // block)
+    below = (-1 - F.col("bi")).alias("bi")  # block rows of P in the stack are numbered from -1 down
+    flip = ["table_id", below, "bj", "blk"]
+    stack = eye.unionByName(add(a, eye, 0.0).select(flip))
+    active, outcome, finished = list(sizes), {}, [eye.where("false")]
+    for done in range(1, max_rounds + 1):
         if not active:
             break
-        pa = p.where(F.col("table_id").isin(active))
-        sa = s.where(F.col("table_id").isin(active))
-        s = checkpoint(add(s, matmul(sa, pa, block)))
-        p = checkpoint(matmul(pa, pa, block))
-        for t in active:
-            rounds[t] += 1
-    for t in tables:
-        if status[t] is None:
-            status[t] = False
-    good = [t for t in tables if status[t]]
-    inv = s.where(F.col("table_id").isin(good))
-    resid = max_abs(add(add(inv, matmul(inv, a.where(F.col("table_id").isin(good)), block), -1.0), eye.where(F.col("table_id").isin(good)), -1.0))
-    spark = a.sparkSession
-    report = spark.createDataFrame(
-        [(t, rounds[t], bool(status[t])) for t in tables], "table_id string, rounds int, converged boolean"
+        powers = stack.where("bi < 0").select(flip)
+        stack = checkpoint(matmul(stack, powers, block, inner, plus_left=True))
+        peaks = {r.table_id: r.max_abs for r in max_abs(stack.where("bi < 0")).collect()}
+        good = [t for t in active if peaks.get(t, 0.0) <= TOLERANCE]
+        bad = [t for t in active if not peaks.get(t, 0.0) <= DIVERGED]
+        outcome |= {t: (done, t in good) for t in (*good, *bad)}
+        finished.append(stack.where((F.col("bi") >= 0) & F.col("table_id").isin(good)))
+        active = [t for t in active if t not in outcome]
+        stack = stack.where(F.col("table_id").isin(active))
+    outcome |= {t: (max_rounds, False) for t in active}
+    inv = reduce(DataFrame.unionByName, finished)
+    known = F.col("table_id").isin([t for t, (_, converged) in outcome.items() if converged])
+    product = matmul(inv, a.where(known), block, inner)
+    resid = max_abs(add(add(inv, product, -1.0), eye.where(known), -1.0))
+    report = a.sparkSession.createDataFrame(
+        [(t, *found) for t, found in outcome.items()], "table_id string, rounds int, converged boolean"
     ).join(resid.withColumnRenamed("max_abs", "residual"), "table_id", "left")
     return inv, report
 

@@ -153,3 +153,24 @@ def test_sort_and_missing_sectors(io):
     assert pos == {("A", "agri"): 0, ("A", "manu"): 1, ("B", "agri"): 2, ("B", "manu"): 3}
     missing = iotable.missing_sectors(io["ind"], ["agri", "Agri", "manu ", "agri"])
     assert sorted(r.sector for r in missing.collect()) == ["Agri", "manu "]
+
+
+def test_inverses_of_many_blocks_match_a_dense_solve(spark):
+    """Twenty industries in blocks of two: ten products per output block, added up in a tree."""
+    n, rng = 20, np.random.default_rng(3)
+    flows = rng.random((n, n)) * (rng.random((n, n)) < 0.4)
+    output = 1.5 * np.maximum(flows.sum(axis=0), flows.sum(axis=1)) + 1
+    dense = {"technical": flows / output, "allocation": flows / output[:, None]}
+    ind = spark.createDataFrame([(t, "R", f"s{i:02}") for t in dense for i in range(n)], "table_id string, region string, sector string")
+    cells = [(t, "R", f"s{i:02}", "R", f"s{j:02}", float(m[i, j])) for t, m in dense.items() for i in range(n) for j in range(n) if m[i, j]]
+    coefficients = spark.createDataFrame(
+        cells, "table_id string, src_region string, src_sector string, dst_region string, dst_sector string, value double"
+    )
+    index = algebra.industry_index(ind)
+    inv, report = algebra.inverse_series(algebra.to_blocks(coefficients, index, block=2), index, block=2)
+    assert all(r.converged and r.residual < 1e-12 for r in report.collect())
+    got = {t: np.zeros((n, n)) for t in dense}
+    for r in algebra.from_blocks(inv, index, block=2).collect():
+        got[r.table_id][int(r.src_sector[1:]), int(r.dst_sector[1:])] = r.value
+    for t, m in dense.items():
+        assert np.allclose(got[t], np.linalg.inv(np.eye(n) - m), atol=1e-12)
