@@ -153,3 +153,23 @@ def build_common_accounts(spark: SparkSession, root: str, out: str | None = None
     accounts = joined.select("layout", "table_name", year.alias("year"), "region", "sector", *[(c * factor).alias(n) for c, n in ((F.col("output"), "output"), (F.col("final_demand"), "final_demand"), (gva, "gva"))])
     regional = F.sum("gva").over(Window.partitionBy("table_name", "region"))
     return accounts.withColumn("gva_share", F.when(regional != 0, F.col("gva") / regional))
+
+
+def compare_tables(accounts: DataFrame) -> DataFrame:
+    """Each industry's output and value added against the median of all tables of its year.
+
+    Industries of the same year, region and sector are peers; those without another one have
+    no row. A window holds one row per table of that year. Ratios to a median of 0 are null.
+    """
+    peers = Window.partitionBy("year", "region", "sector")
+    ratios = [F.when(F.median(c).over(peers) != 0, F.col(c) / F.median(c).over(peers)).alias(f"{c}_ratio") for c in ("output", "gva")]
+    gap = F.col("gva_share") - F.median("gva_share").over(peers)
+    compared = accounts.where(F.col("year").isNotNull()).select(
+        "table_name", "year", "region", "sector", F.count("*").over(peers).alias("tables"), *ratios, gap.alias("share_gap")
+    )
+    return compared.where("tables > 1")
+
+
+def compare_publishers(spark: SparkSession, root: str) -> DataFrame:
+    """Where one publisher's table departs from all others for the same year."""
+    return compare_tables(build_common_accounts(spark, root))
