@@ -11,7 +11,9 @@ and passages that many documents share fall outside the prefix.
 Within a posting list, pairs are met at their first common posting only. Collisions are
 counted on the signatures first, and only classes that reach ``least_matches`` with another
 of their list fetch their texts. Their pairs are then confirmed on full sets, unless already
-connected. Lists longer than ``LIST_BLOCK`` are compared block against block in separate
+connected. Tables that grow with the corpus are joined by merging: Spark expects exploded or
+compressed rows to be far fewer than they are, and would collect them on the driver to
+broadcast them. Lists longer than ``LIST_BLOCK`` are compared block against block in separate
 tasks. Each task returns only the links of a spanning forest.
 """
 
@@ -103,14 +105,14 @@ def post(classes: DataFrame, matches: int) -> DataFrame:
     ranked = F.sort_array(F.collect_list(F.struct("holders", "place", "value")))
     room = F.lit(1 - matches) + F.size("found")  # values of no other class fill the prefix first
     prefix = (
-        values.join(shared, ["place", "value"])
+        values.join(shared.hint("merge"), ["place", "value"])
         .groupBy("class")
         .agg(ranked.alias("found"))
         .where(room > 0)
         .select("class", F.slice("found", F.lit(1), room).alias("found"))
         .withColumn("posted", F.aggregate("found", F.lit(0), lambda bits, x: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1), x["place"]))))
     )
-    return prefix.join(classes.select("class", "signature"), "class").select("class", "signature", "posted", F.inline("found"))
+    return prefix.join(classes.select("class", "signature").hint("merge"), "class").select("class", "signature", "posted", F.inline("found"))
 
 
 def _collisions(members: pa.Table, matches: int) -> tuple[np.ndarray, np.ndarray]:
@@ -189,7 +191,7 @@ def link(candidates: DataFrame, texts: DataFrame, percent: int, size: int) -> Da
         for members in groups(batches, "list"):
             yield _links(members, percent, size)
 
-    rows = candidates.join(texts, "class").repartition("list").sortWithinPartitions("list")
+    rows = candidates.join(texts.hint("merge"), "class").repartition("list").sortWithinPartitions("list")
     return rows.mapInArrow(compare, "src long, dst long").distinct()
 
 
@@ -207,17 +209,17 @@ def near_duplicates(documents: DataFrame, percent: int = 80, size: int = 5) -> D
     classes = checkpoint(named.groupBy("digest").agg(first.alias("f")).select("digest", F.col("f.doc_id").alias("class"), "f.text_hash", "f.signature"))
     matches = least_matches(percent)
     candidates = stored(screen(post(classes, matches), matches), "candidates")
-    wanted = candidates.select("class").distinct().join(classes, "class").select("class", "text_hash")
+    wanted = candidates.select("class").distinct().join(classes.hint("merge"), "class").select("class", "text_hash")
     texts = (
         documents.select(F.col("doc_id").alias("class"), "text", F.xxhash64("text").alias("text_hash"))
-        .join(wanted, ["class", "text_hash"])
+        .join(wanted.hint("merge"), ["class", "text_hash"])
         .dropDuplicates(["class"])
         .select("class", "text")
     )
     linked = connected_components(link(candidates, texts, percent, size)).withColumnRenamed("node", "class")
-    named_classes = classes.join(linked, "class", "left").select("digest", F.coalesce("component", "class").alias("component_id"))
+    named_classes = classes.join(linked.hint("merge"), "class", "left").select("digest", F.coalesce("component", "class").alias("component_id"))
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    joined = signed.join(named_classes, "digest", "left").select("doc_id", "n_shingles", component.alias("component_id"))
+    joined = signed.join(named_classes.hint("merge"), "digest", "left").select("doc_id", "n_shingles", component.alias("component_id"))
     return joined.select(
         "doc_id",
         "n_shingles",

@@ -162,3 +162,9 @@ def test_digests(odd, odd_texts, no_rows):
     by_id = {r.doc_id: r for r in got}
     assert by_id[5].near_next == 1.0 and by_id[8].near_next > 0.5 and by_id[10].near_next < 0.2
     assert by_id[14].near_edited > 0.3
+
+
+def test_postings_are_not_broadcast(spark):
+    values = F.transform(F.sequence(F.lit(1), F.lit(near_duplicates.COORDINATES)), lambda i: (F.col("id") % i).cast("int"))
+    classes = spark.range(40).select(F.col("id").alias("class"), values.alias("signature"))
+    assert "BroadcastExchange" not in near_duplicates.post(classes, 12)._jdf.queryExecution().toString()
