@@ -30,14 +30,20 @@ RECORD_COLUMNS = ["model", "period", *RECORD_KEY, "ingested_at"]
 # Largest delay of a row after its file, which the watermarks allow.
 MAX_LATENESS = "10 days"
 WINDOW = "1 hour"
+# Size of the landed files that a micro-batch takes, unless it is told their number.
+BATCH_BYTES = 1 << 30
 
 
 def read_landing(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
-    """The landing folder as a stream of raw cell rows, with the declared schema."""
+    """The landing folder as a stream of raw cell rows, with the declared schema.
+
+    A micro-batch takes ``files_per_trigger`` files, or else as many as ``BATCH_BYTES`` hold:
+    each batch looks through what is stored, so many small files are better taken together.
+    """
     reader = spark.readStream.schema(schemas.FLOOD_CELLS)
     if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(landing)
+        return reader.option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(landing)
 
 
 def _tag(df: DataFrame) -> DataFrame:
@@ -100,10 +106,12 @@ class _DistinctRecordsWriter:
             wanted = spark.createDataFrame(touched, "period string, year int")
             earlier = stored.where(F.col("batch_id") < batch_id).join(F.broadcast(wanted), ["period", "year"], "left_semi")
             a, b = fresh.alias("a"), earlier.select(*RECORD_KEY, "ingested_at").alias("b")
-            known = _null_safe_key(a, b, RECORD_KEY) & (b["ingested_at"] <= a["ingested_at"])
+            # Damage first: sorting by it tells most records apart, where long paths are much alike.
+            known = _null_safe_key(a, b, ["dmg", *[c for c in RECORD_KEY if c != "dmg"]]) & (b["ingested_at"] <= a["ingested_at"])
             new = a.join(b, known, "left_anti")  # an earlier copy of a stored record counts as new
         (
             new.select(*RECORD_COLUMNS, "year")
+            .hint("rebalance", "period", "year")  # few files for each folder
             .withColumn("batch_id", F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -113,7 +121,7 @@ class _DistinctRecordsWriter:
         fresh.unpersist()
 
 
-def land_cells(spark: SparkSession, landing: str, store: str, checkpoint: str, files_per_trigger: int = 1) -> DataFrame:
+def land_cells(spark: SparkSession, landing: str, store: str, checkpoint: str, files_per_trigger: int | None = None) -> DataFrame:
     """Run the landing stream over every file present, then return the distinct stored records."""
     query = (
         read_landing(spark, landing, files_per_trigger)
@@ -159,7 +167,7 @@ def hourly_counts(stream: DataFrame, lateness: str = MAX_LATENESS) -> DataFrame:
     )
 
 
-def landing_counts(spark: SparkSession, landing: str, store: str, checkpoint: str, files_per_trigger: int = 1) -> DataFrame:
+def landing_counts(spark: SparkSession, landing: str, store: str, checkpoint: str, files_per_trigger: int | None = None) -> DataFrame:
     """Run the hourly count stream over every file present; the final count of each window."""
     query = (
         hourly_counts(read_landing(spark, landing, files_per_trigger))

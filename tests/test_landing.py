@@ -26,3 +26,11 @@ def test_restarted_stream_keeps_the_earliest_copy(spark):
     got = {r.dmg: r.ingested_at for r in landing.land_cells(spark, folder, store, state).collect()}
     assert got == {5.0: early, 6.0: late, 7.0: early}
     assert landing.land_cells(spark, folder, store, state).count() == 3
+
+
+def test_small_files_share_a_batch(spark):
+    folder, store, state = (run_dir(spark, name) for name in ("landing", "landed", "state"))
+    for day in (3, 4, 5):
+        _land(spark, folder, dt.datetime(2021, 1, day), [float(day)])
+    assert landing.land_cells(spark, folder, store, state).count() == 3
+    assert spark.read.parquet(f"{store}/records").select("batch_id").distinct().count() == 1
