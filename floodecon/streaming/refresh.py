@@ -94,7 +94,7 @@ def refresh_events(
     checkpoint: str,
     mrio: str = DEFAULT_MRIO,
     threshold: float = DEFAULT_THRESHOLD,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Run the refresh over every landed file, then return the current events.
 
