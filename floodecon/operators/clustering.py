@@ -84,51 +84,30 @@ def cluster_coords(
     ).withColumn("node", _cube_id(F.col("ix"), F.col("iy"), F.col("iz")))
     points = checkpoint(points)
 
-    cubes = points.select(*group, "node", "ix", "iy", "iz").distinct()
-    reach = 2  # cubes more than two steps apart on an axis are farther than the chord
-    offsets = [
-        (dx, dy, dz)
-        for dx in range(-reach, reach + 1)
-        for dy in range(-reach, reach + 1)
-        for dz in range(-reach, reach + 1)
-        if (dx, dy, dz) != (0, 0, 0)
-    ]
-    off = F.explode(F.array(*[F.array(F.lit(a), F.lit(b), F.lit(c)) for a, b, c in offsets])).alias("o")
-    neighbours = (
-        cubes.select(*group, "node", "ix", "iy", "iz", off)
-        .select(
-            *group,
-            F.col("node").alias("src"),
-            _cube_id(F.col("ix") + F.col("o")[0], F.col("iy") + F.col("o")[1], F.col("iz") + F.col("o")[2]).alias("dst"),
-        )
-        .where(F.col("dst") > F.col("src"))
-        .join(cubes.select(*group, F.col("node").alias("dst")), [*group, "dst"], "left_semi")
-    )
-    a = points.select(*group, F.col("node").alias("src"), F.col("lon").alias("lon1"), F.col("lat").alias("lat1"))
-    b = points.select(*group, F.col("node").alias("dst"), F.col("lon").alias("lon2"), F.col("lat").alias("lat2"))
-    edges = (
-        neighbours.join(a, [*group, "src"])
-        .join(b, [*group, "dst"])
-        .where(geo.haversine_km(F.col("lon1"), F.col("lat1"), F.col("lon2"), F.col("lat2")) <= eps_km)
-        .select(*group, "src", "dst")
-        .distinct()
-    )
+    # Cubes more than two steps apart on an axis are farther than the chord. Which cubes are
+    # neighbours is found once for all groups, each pair from its smaller cube.
+    reach = range(-2, 3)
+    offsets = [(x, y, z) for x in reach for y in reach for z in reach if (x, y, z) > (0, 0, 0)]
+    cubes = points.select("node", "ix", "iy", "iz").distinct()
+    off = F.explode(F.array(*[F.array(*map(F.lit, o)) for o in offsets])).alias("o")
+    beside = _cube_id(F.col("ix") + F.col("o")[0], F.col("iy") + F.col("o")[1], F.col("iz") + F.col("o")[2])
+    beside = cubes.select("node", "ix", "iy", "iz", off).select(F.col("node").alias("src"), beside.alias("dst"))
+    beside = checkpoint(beside.join(cubes.select(F.col("node").alias("dst")), "dst", "left_semi"))
+
+    # One row per group and cube with its points, so that a pair of cubes ends at its first link.
+    filled = checkpoint(points.groupBy("node", *group).agg(F.collect_list(F.struct("lon", "lat")).alias("at")))
+    a = filled.select(F.col("node").alias("src"), *group, F.col("at").alias("at1"))
+    b = filled.select(F.col("node").alias("dst"), *group, F.col("at").alias("at2"))
+    near = F.exists("at1", lambda p: F.exists("at2", lambda q: geo.haversine_km(p["lon"], p["lat"], q["lon"], q["lat"]) <= eps_km))
+    edges = a.join(beside, "src").join(b, ["dst", *group]).where(near).select(*group, "src", "dst")
     linked = connected_components(edges, group)
 
-    labelled = points.join(linked, [*group, "node"], "left").withColumn("component", F.coalesce("component", "node"))
-    order = labelled.groupBy(*group, "component").agg(
-        F.min("first_day").alias("d"), F.min("lon").alias("x"), F.min("lat").alias("y")
-    )
-    w = Window.partitionBy(*group).orderBy("d", "x", "y", "component")
-    numbered = order.withColumn("_k", (F.row_number().over(w) - 1).cast("string"))
-    group_rows = points.groupBy(*group).agg(F.sum("n_rows").alias("_group_rows"))
-    return (
-        labelled.join(numbered.select(*group, "component", "_k"), [*group, "component"])
-        .join(group_rows, group)
-        .select(
-            *group,
-            "lon",
-            "lat",
-            F.when(F.col("_group_rows") == 1, F.lit(SINGLE_ROW_LABEL)).otherwise(F.col("_k")).alias("coord_cluster"),
-        )
+    labelled = points.join(linked, ["node", *group], "left").withColumn("component", F.coalesce("component", "node"))
+    order = labelled.groupBy("component", *group).agg(
+        F.min("first_day").alias("d"), F.min("lon").alias("x"), F.min("lat").alias("y"), F.sum("n_rows").alias("_rows")
     )
+    whole = Window.partitionBy(*group)
+    number = (F.row_number().over(whole.orderBy("d", "x", "y", "component")) - 1).cast("string")
+    label = F.when(F.sum("_rows").over(whole) == 1, F.lit(SINGLE_ROW_LABEL)).otherwise(number)
+    numbered = order.select("component", *group, label.alias("coord_cluster"))
+    return labelled.join(numbered, ["component", *group]).select(*group, "lon", "lat", "coord_cluster")

@@ -22,13 +22,15 @@ def event_id(model: Column, region: Column, date_cluster: Column, coord_cluster:
     return F.concat(model, F.lit("_"), region, F.lit("_d"), date_cluster.cast("string"), F.lit("c"), coord_cluster)
 
 
-def rollup_cells(rows: DataFrame, mrio: str) -> DataFrame:
+def rollup_cells(rows: DataFrame, mrio: str, event: str = "event_id") -> DataFrame:
     """One row per (model, period, event_id, mrio_region, lon, lat) over its cell-days.
 
+    ``event`` names the column that tells a point's events apart.
+
     Return period mean and sample deviation over non-null values (repeats counted),
     first and last date, number of distinct dates, peak damage and peak population.
     """
-    return rows.groupBy("model", "period", "event_id", "mrio_region", "lon", "lat").agg(
+    return rows.groupBy("lon", "lat", event, "model", "period", "mrio_region").agg(
         F.avg("return_period").alias("return_period"),
         F.stddev_samp("return_period").alias("return_period_std"),
         F.min("date").alias("date_start"),
@@ -37,7 +39,7 @@ def rollup_cells(rows: DataFrame, mrio: str) -> DataFrame:
         F.max("dmg").alias("dmg"),
         F.max("pop").alias("pop"),
     ).select(
-        "model", "period", "event_id", F.lit(mrio).alias("mrio"), "mrio_region", "lon", "lat",
+        "model", "period", event, F.lit(mrio).alias("mrio"), "mrio_region", "lon", "lat",
         "return_period", "return_period_std", "date_start", "date_end", "time_extent", "dmg", "pop",
     )
 

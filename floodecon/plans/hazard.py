@@ -22,6 +22,10 @@ DEFAULT_MRIO = "mrx"
 DEFAULT_THRESHOLD = 100_000.0
 RUN_KEYS = ["model", "period", "mrio_region"]
 CLUSTER_KEYS = ["model", "period", "mrio_region", "date_cluster"]
+ROLLED_COLUMNS = [
+    "model", "period", "event_id", "mrio", "mrio_region", "lon", "lat", "return_period", "return_period_std",
+    "date_start", "date_end", "time_extent", "dmg", "pop",
+]
 # Distinct grid points a cell-level join broadcasts after counting them (the grid bounds them).
 POINT_BROADCAST_ROWS = 2_000_000
 
@@ -102,27 +106,35 @@ class FloodInputs:
     def date_clusters(self) -> DataFrame:
         return checkpoint(clustering.cluster_dates(self.regional_cells, RUN_KEYS))
 
+    @cached_property
     def clustered_rows(self) -> DataFrame:
-        return self.regional_cells.join(self.date_clusters, [*RUN_KEYS, "day_n"])
+        """Regional cell rows with their date cluster; stored, as clustering and the roll-ups read them."""
+        return stored(self.regional_cells.join(self.date_clusters, ["day_n", *RUN_KEYS]), "clustered-cells")
 
     @cached_property
     def coord_clusters(self) -> DataFrame:
-        rows = self.clustered_rows().select(*CLUSTER_KEYS, "day_n", "lon", "lat")
+        rows = self.clustered_rows.select(*CLUSTER_KEYS, "day_n", "lon", "lat")
         return checkpoint(clustering.cluster_coords(rows, CLUSTER_KEYS))
 
-    def cell_events(self) -> DataFrame:
-        """Every regional cell row with its event id (clustering uses all cells)."""
-        rows = self.clustered_rows().join(self.coord_clusters, [*CLUSTER_KEYS, "lon", "lat"])
+    def with_event_id(self, rows: DataFrame) -> DataFrame:
+        """Rows of date clusters and points with the event that these belong to."""
+        rows = rows.join(self.coord_clusters, ["lon", "lat", *CLUSTER_KEYS])
         return rows.withColumn(
             "event_id", events.event_id(F.col("model"), F.col("mrio_region"), F.col("date_cluster"), F.col("coord_cluster"))
         )
 
+    def cell_events(self) -> DataFrame:
+        """Every regional cell row with its event id (clustering uses all cells)."""
+        return self.with_event_id(self.clustered_rows)
+
     def unprotected(self, cells: DataFrame) -> DataFrame:
         lookup = broadcast_if_small(self.protection.select("lon", "lat", "protection_level"), POINT_BROADCAST_ROWS)
         return spatial.drop_protected(cells, lookup)
 
     def rollup_cells(self) -> DataFrame:
-        return events.rollup_cells(self.unprotected(self.cell_events()), self.mrio)
+        """One row per event and point. A point has one event in a date cluster, so its rows are rolled up before they get its id."""
+        cells = events.rollup_cells(self.unprotected(self.clustered_rows), self.mrio, event="date_cluster")
+        return self.with_event_id(cells).select(*ROLLED_COLUMNS)
 
     @cached_property
     def rollup_events(self) -> DataFrame:
