@@ -19,13 +19,15 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from floodecon.config import checkpoint
+from floodecon.config import broadcast_if_small, checkpoint
 from floodecon.functions import geo
 from floodecon.operators.components import connected_components
 
 DATE_EPS_DAYS = 4
 COORD_EPS_KM = 50.0
 SINGLE_ROW_LABEL = "u"
+# Rows of the date cluster lookup above which it is shuffled, not broadcast.
+DATE_BLOCK_ROWS = 1_000_000
 
 # Bits per axis of a cube id; offsets keep indices non-negative.
 _AXIS_BITS = 21
@@ -49,6 +51,24 @@ def cluster_dates(cells: DataFrame, keys: list[str], eps_days: int = DATE_EPS_DA
     )
 
 
+def with_date_cluster(cells: DataFrame, clusters: DataFrame, keys: list[str]) -> DataFrame:
+    """Cell rows with the date cluster of their day, from the result of :func:`cluster_dates`.
+
+    The clusters are looked up in a table with one row per 64 days of a run and region, which
+    the calendar bounds: the number before its first cluster, and a bit for the first day of each.
+    """
+    block, day = F.shiftright("day_n", 6).alias("_block"), F.col("day_n").bitwiseAND(63)
+    firsts = clusters.groupBy(*keys, block, "date_cluster").agg(F.min(day).alias("_day"))
+    blocks = firsts.groupBy(*keys, "_block").agg(
+        (F.min("date_cluster") - 1).alias("_before"), F.bit_or(F.expr("shiftleft(1L, _day)")).alias("_firsts")
+    )
+    lookup = broadcast_if_small(checkpoint(blocks), DATE_BLOCK_ROWS)
+    upto = F.bit_count(F.expr("shiftleft(_firsts, 63 - (day_n & 63))"))
+    others = [c for c in cells.columns if c not in ("day_n", *keys)]
+    found = cells.select("*", block).join(lookup, [*keys, "_block"])
+    return found.select("day_n", *keys, *others, (F.col("_before") + upto).cast("int").alias("date_cluster"))
+
+
 def _chord(eps_km: float) -> float:
     return 2.0 * math.sin(eps_km / (2.0 * geo.EARTH_RADIUS_KM))
 
@@ -98,7 +118,12 @@ def cluster_coords(
     filled = checkpoint(points.groupBy("node", *group).agg(F.collect_list(F.struct("lon", "lat")).alias("at")))
     a = filled.select(F.col("node").alias("src"), *group, F.col("at").alias("at1"))
     b = filled.select(F.col("node").alias("dst"), *group, F.col("at").alias("at2"))
-    near = F.exists("at1", lambda p: F.exists("at2", lambda q: geo.haversine_km(p["lon"], p["lat"], q["lon"], q["lat"]) <= eps_km))
+    reach_deg = math.degrees(eps_km / geo.EARTH_RADIUS_KM) * (1 + 1e-9)  # latitudes further apart need no distance
+
+    def linked_points(p: Column, q: Column) -> Column:
+        return (F.abs(p["lat"] - q["lat"]) <= reach_deg) & (geo.haversine_km(p["lon"], p["lat"], q["lon"], q["lat"]) <= eps_km)
+
+    near = F.exists("at1", lambda p: F.exists("at2", lambda q: linked_points(p, q)))
     edges = a.join(beside, "src").join(b, ["dst", *group]).where(near).select(*group, "src", "dst")
     linked = connected_components(edges, group)
 

@@ -53,8 +53,12 @@ class FloodInputs:
         self.period = period
         self.keys = keys
         self.raw = raw if raw is not None else read_table(spark, root, "flood_cells")
+
+    @cached_property
+    def cells(self) -> DataFrame:
+        """Tagged cell rows, of the chosen period if there is one."""
         cells = tagged_cells(self.raw)
-        self.cells = cells if period is None else cells.where(F.col("period") == period)
+        return cells if self.period is None else cells.where(F.col("period") == self.period)
 
     @cached_property
     def points(self) -> DataFrame:
@@ -108,13 +112,19 @@ class FloodInputs:
 
     @cached_property
     def clustered_rows(self) -> DataFrame:
-        """Regional cell rows with their date cluster; stored, as clustering and the roll-ups read them."""
-        return stored(self.regional_cells.join(self.date_clusters, ["day_n", *RUN_KEYS]), "clustered-cells")
+        """Regional cell rows with their date cluster."""
+        return clustering.with_date_cluster(self.regional_cells, self.date_clusters, RUN_KEYS)
 
     @cached_property
     def coord_clusters(self) -> DataFrame:
-        rows = self.clustered_rows.select(*CLUSTER_KEYS, "day_n", "lon", "lat")
-        return checkpoint(clustering.cluster_coords(rows, CLUSTER_KEYS))
+        """Spatial cluster of every point of a date cluster. Sorts and joins take one number for the names of run and region."""
+        runs = self.date_clusters.select(*RUN_KEYS).distinct().coalesce(1)  # as many as runs and regions
+        runs = broadcast_if_small(checkpoint(runs.withColumn("run", F.monotonically_increasing_id())))
+        group = (F.shiftleft("run", 32) + F.col("date_cluster")).alias("group")
+        rows = self.clustered_rows.join(runs, RUN_KEYS).select(group, "day_n", "lon", "lat")
+        found = clustering.cluster_coords(rows, ["group"]).withColumn("run", F.shiftright("group", 32))
+        date_cluster = F.col("group").bitwiseAND((1 << 32) - 1).cast("int").alias("date_cluster")
+        return checkpoint(found.join(runs, "run").select(*RUN_KEYS, date_cluster, "lon", "lat", "coord_cluster"))
 
     def with_event_id(self, rows: DataFrame) -> DataFrame:
         """Rows of date clusters and points with the event that these belong to."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodecon.config import run_dir
+from floodecon.config import broadcast_if_small, checkpoint, run_dir
 from floodecon.sources.tables import read_table
 
 # A run folder ends in `_r` and one digit.
@@ -51,6 +51,12 @@ def nan_to_null(c: Column) -> Column:
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
 
 
+def _clean_columns() -> list[Column]:
+    """The raw columns under their clean names, NaN return periods as null."""
+    renamed = {"day_n": F.col("dayN"), "lon": F.col("long"), "return_period": nan_to_null(F.col("return_period"))}
+    return [renamed.get(c, F.col(c)).alias(c) for c in CELL_COLUMNS if c not in ("model", "period")]
+
+
 def tag_runs(raw: DataFrame, historic_mark: str = HISTORIC_MARK) -> DataFrame:
     """Every raw cell row with model (null when untagged), period and clean column names.
 
@@ -60,21 +66,19 @@ def tag_runs(raw: DataFrame, historic_mark: str = HISTORIC_MARK) -> DataFrame:
     return raw.select(
         model_of(sf).alias("model"),
         period_of(sf, historic_mark).alias("period"),
-        "source_file",
-        "date",
-        F.col("dayN").alias("day_n"),
-        F.col("long").alias("lon"),
-        "lat",
-        nan_to_null(F.col("return_period")).alias("return_period"),
-        "dmg",
-        "pop",
-        "ingested_at",
+        *_clean_columns(),
     )
 
 
 def tagged_cells(raw: DataFrame) -> DataFrame:
-    """Rows whose folder names a run, tagged; untagged rows are left out."""
-    return tag_runs(raw).where(F.col("model").isNotNull())
+    """Rows whose folder names a run, tagged; untagged rows are left out.
+
+    Each file's path is read once and its rows look the tags up: there are few files, and many rows in each.
+    """
+    files = checkpoint(raw.select("source_file").distinct())  # else the patterns would run on every row
+    tags = files.select("source_file", model_of(F.col("source_file")).alias("model"), period_of(F.col("source_file")).alias("period"))
+    tagged = raw.join(broadcast_if_small(tags.where(F.col("model").isNotNull())), "source_file")
+    return tagged.select("model", "period", *_clean_columns())
 
 
 def quarantined_cells(raw: DataFrame) -> DataFrame:

@@ -20,6 +20,22 @@ def test_date_clusters(spark):
     assert got == {0: 0, 4: 0, 8: 0, 13: 1}
 
 
+def test_date_cluster_of_a_day_across_blocks_of_the_lookup(spark):
+    days = [0, 4, 9, 62, 63, 64, 67, 73, 127, 128, 200]
+    cells = spark.createDataFrame([(run, day) for run in "ab" for day in days if run == "a" or day > 62], "run string, day_n int")
+    clusters = clustering.cluster_dates(cells, ["run"])
+    got = clustering.with_date_cluster(cells.union(cells), clusters, ["run"])
+    assert sorted(got.select("run", "day_n", "date_cluster").collect()) == sorted(clusters.union(clusters).collect())
+
+
+def test_graphs_of_many_groups_need_no_further_steps(spark, monkeypatch):
+    monkeypatch.setattr(components, "CONTRACT_EDGES", 50)
+    monkeypatch.setattr(components, "_star_step", lambda stars, group: pytest.fail("every group fits one run"))
+    edges = [(f"g{g}", n, n + 1) for g in range(40) for n in range(g % 9 + 1)]
+    got = components.connected_components(spark.createDataFrame(edges, "g string, src long, dst long"), ["g"]).collect()
+    assert sorted(got) == sorted((g, dst, 0) for g, _, dst in edges)
+
+
 @pytest.mark.parametrize("run_of_edges", [components.CONTRACT_EDGES, 1])
 def test_coordinate_clusters(spark, run_of_edges, monkeypatch):
     monkeypatch.setattr(components, "CONTRACT_EDGES", run_of_edges)
