@@ -28,6 +28,8 @@ COORD_EPS_KM = 50.0
 SINGLE_ROW_LABEL = "u"
 # Rows of the date cluster lookup above which it is shuffled, not broadcast.
 DATE_BLOCK_ROWS = 1_000_000
+# Distinct points above which their cubes are shuffled to them, not broadcast.
+PLACE_ROWS = 2_000_000
 
 # Bits per axis of a cube id; offsets keep indices non-negative.
 _AXIS_BITS = 21
@@ -93,30 +95,51 @@ def cluster_coords(
     A group of exactly one row is labelled `u`; otherwise components are numbered
     from `0` by earliest day_n, then smallest lon, then smallest lat.
     """
-    chord = _chord(eps_km)
-    side = chord / math.sqrt(3.0)
     points = rows.groupBy(*group, "lon", "lat").agg(
         F.min("day_n").alias("first_day"), F.count(F.lit(1)).alias("n_rows")
     )
-    ux, uy, uz = geo.unit_vector(F.col("lon"), F.col("lat"))
-    points = points.withColumns(
-        {"ix": _cube_index(ux, side), "iy": _cube_index(uy, side), "iz": _cube_index(uz, side)}
-    ).withColumn("node", _cube_id(F.col("ix"), F.col("iy"), F.col("iz")))
-    points = checkpoint(points)
+    return cluster_points(checkpoint(points), group, eps_km).select(*group, "lon", "lat", "coord_cluster")
+
+
+def _node_bit(node: str) -> Column:
+    """One of 64 bits that stands for a cube."""
+    return F.expr(f"shiftleft(1L, cast(xxhash64({node}) & 63 as int))")
+
+
+def cluster_points(points: DataFrame, group: list[str], eps_km: float = COORD_EPS_KM) -> DataFrame:
+    """``points`` with the labels of :func:`cluster_coords` as ``coord_cluster``.
+
+    ``points`` is read several times, so it should be stored. It has one row per group, lon and
+    lat, with the first day_n as ``first_day``, the number of cell rows as ``n_rows``, and any
+    other columns, which are kept.
+    """
+    chord = _chord(eps_km)
+    side = chord / math.sqrt(3.0)
+    ix, iy, iz = (_cube_index(u, side) for u in geo.unit_vector(F.col("lon"), F.col("lat")))
+    # The points lie on a grid that bounds their number, so each is placed once for all groups.
+    places = checkpoint(points.select("lon", "lat").distinct().select("lon", "lat", ix.alias("ix"), iy.alias("iy"), iz.alias("iz")))
+    places = places.withColumn("node", _cube_id(F.col("ix"), F.col("iy"), F.col("iz")))
+    placed = points.join(broadcast_if_small(places.select("lon", "lat", "node"), PLACE_ROWS), ["lon", "lat"])
 
     # Cubes more than two steps apart on an axis are farther than the chord. Which cubes are
     # neighbours is found once for all groups, each pair from its smaller cube.
     reach = range(-2, 3)
     offsets = [(x, y, z) for x in reach for y in reach for z in reach if (x, y, z) > (0, 0, 0)]
-    cubes = points.select("node", "ix", "iy", "iz").distinct()
+    cubes = places.select("node", "ix", "iy", "iz").distinct()
     off = F.explode(F.array(*[F.array(*map(F.lit, o)) for o in offsets])).alias("o")
     beside = _cube_id(F.col("ix") + F.col("o")[0], F.col("iy") + F.col("o")[1], F.col("iz") + F.col("o")[2])
     beside = cubes.select("node", "ix", "iy", "iz", off).select(F.col("node").alias("src"), beside.alias("dst"))
-    beside = checkpoint(beside.join(cubes.select(F.col("node").alias("dst")), "dst", "left_semi"))
+    beside = checkpoint(beside.join(cubes.select(F.col("node").alias("dst")), "dst", "left_semi").withColumn("bit", _node_bit("dst")))
 
     # One row per group and cube with its points, so that a pair of cubes ends at its first link.
-    filled = checkpoint(points.groupBy("node", *group).agg(F.collect_list(F.struct("lon", "lat")).alias("at")))
-    a = filled.select(F.col("node").alias("src"), *group, F.col("at").alias("at1"))
+    # ``seen`` has the bits of the group's cubes: most neighbours that a group lacks are passed over by it.
+    whole = Window.partitionBy(*group)
+    filled = placed.select(*group, "node", "lon", "lat", "first_day", "n_rows").repartition(*group).groupBy(*group, "node").agg(
+        F.collect_list(F.struct("lon", "lat")).alias("at"),
+        F.min("first_day").alias("d"), F.min("lon").alias("x"), F.min("lat").alias("y"), F.sum("n_rows").alias("n_rows"),
+    )
+    filled = checkpoint(filled.withColumn("seen", F.bit_or(_node_bit("node")).over(whole)))
+    a = filled.select(F.col("node").alias("src"), *group, F.col("at").alias("at1"), "seen")
     b = filled.select(F.col("node").alias("dst"), *group, F.col("at").alias("at2"))
     reach_deg = math.degrees(eps_km / geo.EARTH_RADIUS_KM) * (1 + 1e-9)  # latitudes further apart need no distance
 
@@ -124,15 +147,15 @@ def cluster_coords(
         return (F.abs(p["lat"] - q["lat"]) <= reach_deg) & (geo.haversine_km(p["lon"], p["lat"], q["lon"], q["lat"]) <= eps_km)
 
     near = F.exists("at1", lambda p: F.exists("at2", lambda q: linked_points(p, q)))
-    edges = a.join(beside, "src").join(b, ["dst", *group]).where(near).select(*group, "src", "dst")
+    pairs = a.join(broadcast_if_small(beside), "src").where(F.col("seen").bitwiseAND(F.col("bit")) != 0).drop("seen", "bit")
+    edges = pairs.join(b, ["dst", *group]).where(near).select(*group, "src", "dst")
     linked = connected_components(edges, group)
 
-    labelled = points.join(linked, ["node", *group], "left").withColumn("component", F.coalesce("component", "node"))
-    order = labelled.groupBy("component", *group).agg(
-        F.min("first_day").alias("d"), F.min("lon").alias("x"), F.min("lat").alias("y"), F.sum("n_rows").alias("_rows")
-    )
-    whole = Window.partitionBy(*group)
-    number = (F.row_number().over(whole.orderBy("d", "x", "y", "component")) - 1).cast("string")
-    label = F.when(F.sum("_rows").over(whole) == 1, F.lit(SINGLE_ROW_LABEL)).otherwise(number)
-    numbered = order.select("component", *group, label.alias("coord_cluster"))
-    return labelled.join(numbered, ["component", *group]).select(*group, "lon", "lat", "coord_cluster")
+    labelled = filled.select(*group, "node", "d", "x", "y", "n_rows").join(linked, ["node", *group], "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "node")).repartition(*group)
+    one = Window.partitionBy(*group, "component")
+    labelled = labelled.withColumns({c: F.min(c).over(one) for c in "dxy"})
+    number = (F.dense_rank().over(whole.orderBy("d", "x", "y", "component")) - 1).cast("string")
+    label = F.when(F.sum("n_rows").over(whole) == 1, F.lit(SINGLE_ROW_LABEL)).otherwise(number)
+    labels = checkpoint(labelled.select(*group, "node", label.alias("coord_cluster")))
+    return placed.join(labels, ["node", *group]).drop("node")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ DAMAGE_SHARES = {"residential": 0.56, "industrial": 0.16, "commercial": 0.20, "i
 CAPITAL_SHARE = 0.44
 # Year from which projected events belong to the projected set.
 JUNCTION_YEAR = 2016
+# Columns that name an event.
+EVENT_COLUMNS = ("model", "period", "event_id", "mrio", "mrio_region")
 # Standard slices of the rebased catalogue by start year, both ends included.
 PERIOD_SLICES = ((1970, 2015), (2016, 2130), (2016, 2035), (2036, 2050))
 
@@ -22,34 +24,41 @@ def event_id(model: Column, region: Column, date_cluster: Column, coord_cluster:
     return F.concat(model, F.lit("_"), region, F.lit("_d"), date_cluster.cast("string"), F.lit("c"), coord_cluster)
 
 
-def rollup_cells(rows: DataFrame, mrio: str, event: str = "event_id") -> DataFrame:
-    """One row per (model, period, event_id, mrio_region, lon, lat) over its cell-days.
-
-    ``event`` names the column that tells a point's events apart.
+def cell_summary(counted: Column | None = None) -> list[Column]:
+    """Aggregates over a point's cell-days, or over those that ``counted`` holds for.
 
     Return period mean and sample deviation over non-null values (repeats counted),
     first and last date, number of distinct dates, peak damage and peak population.
     """
-    return rows.groupBy("lon", "lat", event, "model", "period", "mrio_region").agg(
-        F.avg("return_period").alias("return_period"),
-        F.stddev_samp("return_period").alias("return_period_std"),
-        F.min("date").alias("date_start"),
-        F.max("date").alias("date_end"),
-        F.countDistinct("date").cast("int").alias("time_extent"),
-        F.max("dmg").alias("dmg"),
-        F.max("pop").alias("pop"),
-    ).select(
-        "model", "period", event, F.lit(mrio).alias("mrio"), "mrio_region", "lon", "lat",
+
+    def of(name: str) -> Column:
+        return F.col(name) if counted is None else F.when(counted, F.col(name))
+
+    return [
+        F.avg(of("return_period")).alias("return_period"),
+        F.stddev_samp(of("return_period")).alias("return_period_std"),
+        F.min(of("date")).alias("date_start"),
+        F.max(of("date")).alias("date_end"),
+        F.countDistinct(of("date")).cast("int").alias("time_extent"),
+        F.max(of("dmg")).alias("dmg"),
+        F.max(of("pop")).alias("pop"),
+    ]
+
+
+def rollup_cells(rows: DataFrame, mrio: str) -> DataFrame:
+    """One row per (model, period, event_id, mrio_region, lon, lat) with the summary of its cell-days."""
+    return rows.groupBy("lon", "lat", "event_id", "model", "period", "mrio_region").agg(*cell_summary()).select(
+        "model", "period", "event_id", F.lit(mrio).alias("mrio"), "mrio_region", "lon", "lat",
         "return_period", "return_period_std", "date_start", "date_end", "time_extent", "dmg", "pop",
     )
 
 
-def rollup_events(cells: DataFrame) -> DataFrame:
+def rollup_events(cells: DataFrame, keys: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
     """One row per event over its cells: unweighted centroid, return periods, span, totals.
 
-    time_extent is the mean cell time extent rounded half to even.
+    ``keys`` tell events apart. time_extent is the mean cell time extent rounded half to even.
     """
-    return cells.groupBy("model", "period", "event_id", "mrio", "mrio_region").agg(
+    return cells.groupBy(*keys).agg(
         F.avg("lon").alias("lon"),
         F.avg("lat").alias("lat"),
         F.avg("return_period").alias("return_period"),

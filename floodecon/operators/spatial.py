@@ -244,16 +244,20 @@ def within_counts(points: DataFrame, polygons: DataFrame) -> DataFrame:
     return within.groupBy("lon", "lat").agg(F.count("polygon_id").cast("int").alias("n_within"))
 
 
-def drop_protected(cells: DataFrame, protection: DataFrame) -> DataFrame:
-    """Cell rows that their protection does not shield, with the level and a false flag.
+def flag_protected(cells: DataFrame, protection: DataFrame) -> DataFrame:
+    """Cell rows with their protection level, and whether it shields them.
 
     A cell is protected when its return period is strictly below the level; a null
     level or return period means unprotected. Repeats are kept.
     """
-    flagged = cells.join(protection.select("lon", "lat", "protection_level"), ["lon", "lat"], "left").withColumn(
+    return cells.join(protection.select("lon", "lat", "protection_level"), ["lon", "lat"], "left").withColumn(
         "protected", F.coalesce(F.col("return_period") < F.col("protection_level"), F.lit(False))
     )
-    return flagged.where(~F.col("protected"))
+
+
+def drop_protected(cells: DataFrame, protection: DataFrame) -> DataFrame:
+    """Cell rows that their protection does not shield, with the level and a false flag."""
+    return flag_protected(cells, protection).where(~F.col("protected"))
 
 
 def polygon_summary(polygons: DataFrame) -> DataFrame:

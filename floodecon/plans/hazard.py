@@ -22,10 +22,14 @@ DEFAULT_MRIO = "mrx"
 DEFAULT_THRESHOLD = 100_000.0
 RUN_KEYS = ["model", "period", "mrio_region"]
 CLUSTER_KEYS = ["model", "period", "mrio_region", "date_cluster"]
+EVENT_PARTS = ["model", "mrio_region", "date_cluster", "coord_cluster"]
 ROLLED_COLUMNS = [
     "model", "period", "event_id", "mrio", "mrio_region", "lon", "lat", "return_period", "return_period_std",
     "date_start", "date_end", "time_extent", "dmg", "pop",
 ]
+EVENT_FIGURES = [
+    "lon", "lat", "return_period", "return_period_max", "date_start", "date_end", "time_extent", "total_event_dmg", "affected_pop",
+]
 # Distinct grid points a cell-level join broadcasts after counting them (the grid bounds them).
 POINT_BROADCAST_ROWS = 2_000_000
 
@@ -116,39 +120,58 @@ class FloodInputs:
         return clustering.with_date_cluster(self.regional_cells, self.date_clusters, RUN_KEYS)
 
     @cached_property
-    def coord_clusters(self) -> DataFrame:
-        """Spatial cluster of every point of a date cluster. Sorts and joins take one number for the names of run and region."""
+    def runs(self) -> DataFrame:
+        """A number for each run, period and region, which sorts and joins take for their names."""
         runs = self.date_clusters.select(*RUN_KEYS).distinct().coalesce(1)  # as many as runs and regions
-        runs = broadcast_if_small(checkpoint(runs.withColumn("run", F.monotonically_increasing_id())))
+        return broadcast_if_small(checkpoint(runs.withColumn("run", F.monotonically_increasing_id())))
+
+    @cached_property
+    def located(self) -> DataFrame:
+        """Each point of a date cluster (``group``) with its spatial cluster and the summary of its unprotected cell-days.
+
+        Clustering uses all cells. Both come from one pass over the cell rows; ``n_open`` counts the unprotected ones.
+        """
         group = (F.shiftleft("run", 32) + F.col("date_cluster")).alias("group")
-        rows = self.clustered_rows.join(runs, RUN_KEYS).select(group, "day_n", "lon", "lat")
-        found = clustering.cluster_coords(rows, ["group"]).withColumn("run", F.shiftright("group", 32))
-        date_cluster = F.col("group").bitwiseAND((1 << 32) - 1).cast("int").alias("date_cluster")
-        return checkpoint(found.join(runs, "run").select(*RUN_KEYS, date_cluster, "lon", "lat", "coord_cluster"))
-
-    def with_event_id(self, rows: DataFrame) -> DataFrame:
-        """Rows of date clusters and points with the event that these belong to."""
-        rows = rows.join(self.coord_clusters, ["lon", "lat", *CLUSTER_KEYS])
-        return rows.withColumn(
-            "event_id", events.event_id(F.col("model"), F.col("mrio_region"), F.col("date_cluster"), F.col("coord_cluster"))
+        rows = self.clustered_rows.join(self.runs, RUN_KEYS).select(group, "day_n", "date", "lon", "lat", "return_period", "dmg", "pop")
+        is_open = ~F.col("protected")
+        points = spatial.flag_protected(rows, self.protection_lookup).groupBy("group", "lon", "lat").agg(
+            F.min("day_n").alias("first_day"), F.count(F.lit(1)).alias("n_rows"), F.count_if(is_open).alias("n_open"),
+            *events.cell_summary(is_open),
         )
+        return clustering.cluster_points(stored(points, "flooded-points"), ["group"])
+
+    def named(self, rows: DataFrame) -> DataFrame:
+        """Rows with the run, region and date cluster that ``group`` stands for."""
+        date_cluster = F.col("group").bitwiseAND((1 << 32) - 1).cast("int")
+        return rows.withColumns({"run": F.shiftright("group", 32), "date_cluster": date_cluster}).join(self.runs, "run")
+
+    @cached_property
+    def coord_clusters(self) -> DataFrame:
+        """Spatial cluster of every point of a date cluster."""
+        return self.named(self.located.select("group", "lon", "lat", "coord_cluster")).select(*CLUSTER_KEYS, "lon", "lat", "coord_cluster")
 
     def cell_events(self) -> DataFrame:
         """Every regional cell row with its event id (clustering uses all cells)."""
-        return self.with_event_id(self.clustered_rows)
+        return self.clustered_rows.join(self.coord_clusters, ["lon", "lat", *CLUSTER_KEYS]).withColumn("event_id", events.event_id(*map(F.col, EVENT_PARTS)))
+
+    @cached_property
+    def protection_lookup(self) -> DataFrame:
+        return broadcast_if_small(self.protection.select("lon", "lat", "protection_level"), POINT_BROADCAST_ROWS)
 
     def unprotected(self, cells: DataFrame) -> DataFrame:
-        lookup = broadcast_if_small(self.protection.select("lon", "lat", "protection_level"), POINT_BROADCAST_ROWS)
-        return spatial.drop_protected(cells, lookup)
+        return spatial.drop_protected(cells, self.protection_lookup)
 
     def rollup_cells(self) -> DataFrame:
-        """One row per event and point. A point has one event in a date cluster, so its rows are rolled up before they get its id."""
-        cells = events.rollup_cells(self.unprotected(self.clustered_rows), self.mrio, event="date_cluster")
-        return self.with_event_id(cells).select(*ROLLED_COLUMNS)
+        """One row per event and point with unprotected cell-days."""
+        cells = self.named(self.located.where("n_open > 0"))
+        return cells.withColumns({"event_id": events.event_id(*map(F.col, EVENT_PARTS)), "mrio": F.lit(self.mrio)}).select(*ROLLED_COLUMNS)
 
     @cached_property
     def rollup_events(self) -> DataFrame:
-        return checkpoint(events.rollup_events(self.rollup_cells()))
+        """One row per event. Events get their names after the roll-up, as they have many cells."""
+        found = self.named(events.rollup_events(self.located.where("n_open > 0"), ["group", "coord_cluster"]))
+        found = found.withColumns({"event_id": events.event_id(*map(F.col, EVENT_PARTS)), "mrio": F.lit(self.mrio)})
+        return checkpoint(found.select(*events.EVENT_COLUMNS, *EVENT_FIGURES))
 
     def events(self) -> DataFrame:
         """Thresholded events of both periods with their damage split."""

@@ -51,6 +51,23 @@ def test_coordinate_clusters(spark, run_of_edges, monkeypatch):
     assert got[("j", 7.0)] == "0"
 
 
+def test_clustered_points_keep_their_figures(spark):
+    rows = [("g", 0.0, 0.0, 3, 1, 7.0), ("g", 0.4, 0.0, 4, 2, 8.0), ("g", 9.0, 0.0, 1, 1, 9.0), ("h", 0.0, 0.0, 3, 1, 6.0)]
+    points = spark.createDataFrame(rows, "g string, lon double, lat double, first_day int, n_rows long, dmg double")
+    got = clustering.cluster_points(points, ["g"]).select("g", "lon", "dmg", "coord_cluster").collect()
+    assert sorted(got) == [("g", 0.0, 7.0, "1"), ("g", 0.4, 8.0, "1"), ("g", 9.0, 9.0, "0"), ("h", 0.0, 6.0, "u")]
+
+
+def test_summary_of_a_point_counts_only_chosen_days(spark):
+    day = dt.date(2001, 5, 1)
+    rows = [(1, 10.0, day, 5.0, 1.0, True), (1, 20.0, day, 3.0, None, True), (1, 90.0, dt.date(2001, 5, 2), 99.0, 9.0, False), (2, 1.0, day, 1.0, 1.0, False)]
+    df = spark.createDataFrame(rows, "p int, return_period double, date date, dmg double, pop double, counted boolean")
+    got = {r.p: r for r in df.groupBy("p").agg(*events.cell_summary(F.col("counted"))).collect()}
+    one, none = got[1], got[2]
+    assert (one.return_period, one.date_start, one.date_end, one.time_extent, one.dmg, one.pop) == (15.0, day, day, 1, 5.0, 1.0)
+    assert (none.return_period, none.date_start, none.time_extent, none.dmg) == (None, None, 0, None)
+
+
 def test_winding_chain_is_one_cluster(spark):
     """Points 40 km apart on a line that winds back and forth over eight rows."""
     chain = [(0.36 * (x if row % 2 == 0 else 30 - x), 1.08 * row) for row in range(8) for x in range(31)]
