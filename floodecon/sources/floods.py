@@ -29,10 +29,11 @@ CELL_COLUMNS = [
 def run_folder(source_file: Column) -> Column:
     """The path component before `batchNNNN/<file>` (null for paths with fewer components).
 
-    Splitting on `/` keeps this a linear scan of the path, where an end-anchored
-    pattern would be retried from every position of it.
+    Counting `/` from the end makes no list of components and needs no pattern, as
+    streams do this for every row.
     """
-    return F.try_element_at(F.split(source_file, "/"), F.lit(-3))
+    last = F.substring_index(source_file, "/", -2)  # the whole path if it has no more components
+    return F.when(F.length(last) < F.length(source_file), F.substring_index(F.substring_index(source_file, "/", -3), "/", 1))
 
 
 def model_of(source_file: Column) -> Column:
