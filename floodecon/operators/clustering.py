@@ -19,7 +19,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from floodecon.config import broadcast_if_small, checkpoint
+from floodecon.config import broadcast_if_small, checkpoint, look_up
 from floodecon.functions import geo
 from floodecon.operators.components import connected_components
 
@@ -36,39 +36,56 @@ _AXIS_BITS = 21
 _AXIS_OFFSET = 1 << (_AXIS_BITS - 1)
 
 
-def cluster_dates(cells: DataFrame, keys: list[str], eps_days: int = DATE_EPS_DAYS) -> DataFrame:
-    """Date cluster per (keys, day_n): a day more than ``eps_days`` after the previous starts one.
+def date_blocks(cells: DataFrame, keys: list[str], eps_days: int = DATE_EPS_DAYS) -> DataFrame:
+    """Date clusters per ``keys`` and 64 days: a day more than ``eps_days`` after the previous starts one.
 
-    Works on distinct days, so repeated rows and hot points do not enlarge a partition
-    beyond the number of distinct days of one run and region.
+    Returns keys, _block, and bits for its days with cells (``_days``) and for those that start
+    a cluster (``_firsts``), and the number of the last cluster before it (``_before``). The
+    calendar bounds the rows, so repeated rows and hot points are combined where they lie.
     """
-    days = cells.select(*keys, "day_n").distinct()
-    w = Window.partitionBy(*keys).orderBy("day_n")
-    gap = F.col("day_n") - F.lag("day_n").over(w)
-    starts = F.when(gap > eps_days, F.lit(1)).otherwise(F.lit(0))
-    return days.withColumn("_start", starts).select(
-        *keys,
-        "day_n",
-        F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int").alias("date_cluster"),
+    days = cells.groupBy(*keys, F.shiftright("day_n", 6).alias("_block")).agg(
+        F.bit_or(F.expr("shiftleft(1L, day_n & 63)")).alias("_days"), F.min("day_n").alias("_low"), F.max("day_n").alias("_high")
     )
+    followed = F.lit(0).cast("long")  # days with another one shortly before them in the block
+    for step in range(1, min(eps_days, 63) + 1):
+        followed = followed.bitwiseOR(F.shiftleft("_days", step))
+    w = Window.partitionBy(*keys).orderBy("_block")
+    carried = F.when(F.col("_low") - F.lag("_high").over(w) <= eps_days, F.expr("shiftleft(1L, _low & 63)")).otherwise(F.lit(0).cast("long"))
+    starts = days.withColumn("_firsts", F.col("_days").bitwiseAND(F.bitwise_not(followed.bitwiseOR(carried))))
+    upto = F.sum(F.bit_count("_firsts")).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return starts.select(*keys, "_block", "_days", "_firsts", (upto - F.bit_count("_firsts") - 1).cast("int").alias("_before"))
+
+
+def _cluster_of(day: str) -> Column:
+    """Cluster of a day (0 to 63) of a block."""
+    return (F.col("_before") + F.bit_count(F.expr(f"shiftleft(_firsts, 63 - ({day}))"))).cast("int").alias("date_cluster")
+
+
+def days_of_blocks(blocks: DataFrame, keys: list[str]) -> DataFrame:
+    """Date cluster per (keys, day_n), from the result of :func:`date_blocks`."""
+    days = blocks.withColumn("_day", F.explode(F.sequence(F.lit(0), F.lit(63)))).where(F.getbit("_days", "_day") == 1)
+    return days.select(*keys, (F.shiftleft("_block", 6) + F.col("_day")).alias("day_n"), _cluster_of("_day"))
+
+
+def cluster_dates(cells: DataFrame, keys: list[str], eps_days: int = DATE_EPS_DAYS) -> DataFrame:
+    """Date cluster per (keys, day_n): a day more than ``eps_days`` after the previous starts one."""
+    return days_of_blocks(date_blocks(cells, keys, eps_days), keys)
 
 
 def with_date_cluster(cells: DataFrame, clusters: DataFrame, keys: list[str]) -> DataFrame:
-    """Cell rows with the date cluster of their day, from the result of :func:`cluster_dates`.
+    """Cell rows with the date cluster of their day, from the result of :func:`cluster_dates` or :func:`date_blocks`.
 
     The clusters are looked up in a table with one row per 64 days of a run and region, which
-    the calendar bounds: the number before its first cluster, and a bit for the first day of each.
+    the calendar bounds. Further columns of blocks are added to the rows.
     """
-    block, day = F.shiftright("day_n", 6).alias("_block"), F.col("day_n").bitwiseAND(63)
-    firsts = clusters.groupBy(*keys, block, "date_cluster").agg(F.min(day).alias("_day"))
-    blocks = firsts.groupBy(*keys, "_block").agg(
-        (F.min("date_cluster") - 1).alias("_before"), F.bit_or(F.expr("shiftleft(1L, _day)")).alias("_firsts")
-    )
-    lookup = broadcast_if_small(checkpoint(blocks), DATE_BLOCK_ROWS)
-    upto = F.bit_count(F.expr("shiftleft(_firsts, 63 - (day_n & 63))"))
-    others = [c for c in cells.columns if c not in ("day_n", *keys)]
-    found = cells.select("*", block).join(lookup, [*keys, "_block"])
-    return found.select("day_n", *keys, *others, (F.col("_before") + upto).cast("int").alias("date_cluster"))
+    block = F.shiftright("day_n", 6).alias("_block")
+    if "_block" not in clusters.columns:
+        firsts = clusters.groupBy(*keys, block, "date_cluster").agg(F.min(F.col("day_n").bitwiseAND(63)).alias("_day"))
+        clusters = checkpoint(firsts.groupBy(*keys, "_block").agg(
+            (F.min("date_cluster") - 1).alias("_before"), F.bit_or(F.expr("shiftleft(1L, _day)")).alias("_firsts")
+        ))
+    found = look_up(cells.select("*", block), clusters.drop("_days"), [*keys, "_block"], DATE_BLOCK_ROWS)
+    return found.withColumn("date_cluster", _cluster_of("day_n & 63")).drop("_block", "_before", "_firsts")
 
 
 def _chord(eps_km: float) -> float:

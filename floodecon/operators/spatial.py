@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floodecon.config import broadcast_if_small
@@ -244,15 +244,18 @@ def within_counts(points: DataFrame, polygons: DataFrame) -> DataFrame:
     return within.groupBy("lon", "lat").agg(F.count("polygon_id").cast("int").alias("n_within"))
 
 
+def is_protected() -> Column:
+    """Whether a cell row's return period is strictly below its ``protection_level``; not so if either is null."""
+    return F.coalesce(F.col("return_period") < F.col("protection_level"), F.lit(False))
+
+
 def flag_protected(cells: DataFrame, protection: DataFrame) -> DataFrame:
     """Cell rows with their protection level, and whether it shields them.
 
     A cell is protected when its return period is strictly below the level; a null
     level or return period means unprotected. Repeats are kept.
     """
-    return cells.join(protection.select("lon", "lat", "protection_level"), ["lon", "lat"], "left").withColumn(
-        "protected", F.coalesce(F.col("return_period") < F.col("protection_level"), F.lit(False))
-    )
+    return cells.join(protection.select("lon", "lat", "protection_level"), ["lon", "lat"], "left").withColumn("protected", is_protected())
 
 
 def drop_protected(cells: DataFrame, protection: DataFrame) -> DataFrame:

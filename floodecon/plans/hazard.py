@@ -102,27 +102,36 @@ class FloodInputs:
         lookup = broadcast_if_small(self.regions.select("lon", "lat", "mrio_region"), POINT_BROADCAST_ROWS)
         return self.cells.join(lookup, ["lon", "lat"], "left")
 
-    @cached_property
-    def regional_cells(self) -> DataFrame:
-        """Cell rows within a region; stored once, as clustering and the roll-ups all read them."""
-        cells = self.cells_with_region().where(F.col("mrio_region").isNotNull())
+    def _regional(self, lookup: DataFrame, *more: str) -> DataFrame:
+        """Cell rows within a region, which ``lookup`` gives for each point, with ``more`` of its columns."""
+        cells = self.cells.join(broadcast_if_small(lookup.where(F.col("mrio_region").isNotNull()), POINT_BROADCAST_ROWS), ["lon", "lat"])
         if self.keys is not None:
             cells = cells.join(broadcast_if_small(self.keys.select(*RUN_KEYS)), RUN_KEYS, "left_semi")
-        return stored(cells.select(*RUN_KEYS, "date", "day_n", "lon", "lat", "return_period", "dmg", "pop"), "regional-cells")
+        return cells.select(*RUN_KEYS, "date", "day_n", "lon", "lat", "return_period", "dmg", "pop", *more)
+
+    @cached_property
+    def regional_cells(self) -> DataFrame:
+        """Cell rows within a region. They are looked up anew for each use, which costs less than storing them."""
+        return self._regional(self.regions.select("lon", "lat", "mrio_region"))
+
+    @cached_property
+    def date_blocks(self) -> DataFrame:
+        """Date clusters by run, period, region and 64 days."""
+        return checkpoint(clustering.date_blocks(self.regional_cells, RUN_KEYS))
 
     @cached_property
     def date_clusters(self) -> DataFrame:
-        return checkpoint(clustering.cluster_dates(self.regional_cells, RUN_KEYS))
+        return clustering.days_of_blocks(self.date_blocks, RUN_KEYS)
 
     @cached_property
     def clustered_rows(self) -> DataFrame:
         """Regional cell rows with their date cluster."""
-        return clustering.with_date_cluster(self.regional_cells, self.date_clusters, RUN_KEYS)
+        return clustering.with_date_cluster(self.regional_cells, self.date_blocks, RUN_KEYS)
 
     @cached_property
     def runs(self) -> DataFrame:
         """A number for each run, period and region, which sorts and joins take for their names."""
-        runs = self.date_clusters.select(*RUN_KEYS).distinct().coalesce(1)  # as many as runs and regions
+        runs = self.date_blocks.select(*RUN_KEYS).distinct().coalesce(1)  # as many as runs and regions
         return broadcast_if_small(checkpoint(runs.withColumn("run", F.monotonically_increasing_id())))
 
     @cached_property
@@ -131,10 +140,11 @@ class FloodInputs:
 
         Clustering uses all cells. Both come from one pass over the cell rows; ``n_open`` counts the unprotected ones.
         """
+        grid = self.regions.select("lon", "lat", "mrio_region").join(self.protection.select("lon", "lat", "protection_level"), ["lon", "lat"], "left")
+        rows = clustering.with_date_cluster(self._regional(grid, "protection_level"), self.date_blocks.join(self.runs, RUN_KEYS), RUN_KEYS)
         group = (F.shiftleft("run", 32) + F.col("date_cluster")).alias("group")
-        rows = self.clustered_rows.join(self.runs, RUN_KEYS).select(group, "day_n", "date", "lon", "lat", "return_period", "dmg", "pop")
-        is_open = ~F.col("protected")
-        points = spatial.flag_protected(rows, self.protection_lookup).groupBy("group", "lon", "lat").agg(
+        is_open = ~spatial.is_protected()
+        points = rows.select(group, "day_n", "date", "lon", "lat", "return_period", "dmg", "pop", "protection_level").groupBy("group", "lon", "lat").agg(
             F.min("day_n").alias("first_day"), F.count(F.lit(1)).alias("n_rows"), F.count_if(is_open).alias("n_open"),
             *events.cell_summary(is_open),
         )

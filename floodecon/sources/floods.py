@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodecon.config import broadcast_if_small, checkpoint, run_dir
+from floodecon.config import checkpoint, look_up, run_dir
 from floodecon.sources.tables import read_table
 
 # A run folder ends in `_r` and one digit.
@@ -78,8 +78,7 @@ def tagged_cells(raw: DataFrame) -> DataFrame:
     """
     files = checkpoint(raw.select("source_file").distinct())  # else the patterns would run on every row
     tags = files.select("source_file", model_of(F.col("source_file")).alias("model"), period_of(F.col("source_file")).alias("period"))
-    tagged = raw.join(broadcast_if_small(tags.where(F.col("model").isNotNull())), "source_file")
-    return tagged.select("model", "period", *_clean_columns())
+    return look_up(raw, tags, ["source_file"]).where(F.col("model").isNotNull()).select("model", "period", *_clean_columns())
 
 
 def quarantined_cells(raw: DataFrame) -> DataFrame:

@@ -7,8 +7,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from floodecon import config
 from floodecon.functions import geo
 from floodecon.operators import clustering, components, events, sampling, spatial
+from floodecon.plans import hazard
 
 SQUARE = [[[{"x": 0.0, "y": 0.0}, {"x": 2.0, "y": 0.0}, {"x": 2.0, "y": 2.0}, {"x": 0.0, "y": 2.0}, {"x": 0.0, "y": 0.0}]]]
 POLY_SCHEMA = "polygon_id bigint, label string, geometry array<array<array<struct<x:double,y:double>>>>"
@@ -28,6 +30,37 @@ def test_date_cluster_of_a_day_across_blocks_of_the_lookup(spark):
     assert sorted(got.select("run", "day_n", "date_cluster").collect()) == sorted(clusters.union(clusters).collect())
 
 
+@pytest.mark.parametrize("eps", [1, 4, 70])
+def test_date_clusters_equal_a_walk_over_the_days(spark, eps):
+    days = sorted({(i * i * 7) % 1500 for i in range(120)} | {-3, 63, 64, 127, 128})
+    number = [0]
+    for before, day in zip(days, days[1:]):
+        number.append(number[-1] + (day - before > eps))
+    cells = spark.createDataFrame([("a", day) for day in days * 2], "run string, day_n int")
+    blocks = clustering.date_blocks(cells, ["run"], eps)
+    assert sorted(clustering.cluster_dates(cells, ["run"], eps).collect()) == [("a", *row) for row in zip(days, number)]
+    found = clustering.with_date_cluster(cells.distinct(), blocks, ["run"]).select("run", "day_n", "date_cluster")
+    assert sorted(found.collect()) == [("a", *row) for row in zip(days, number)]
+
+
+@pytest.mark.parametrize("shared", [False, True])
+def test_lookup_by_hash_compares_keys_that_share_one(spark, shared, monkeypatch):
+    if shared:
+        monkeypatch.setattr(config.F, "xxhash64", lambda *keys: F.lit(1).cast("long"))
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("a", 3), (None, 4)], "name string, n int")
+    table = spark.createDataFrame([("a", "x"), ("b", "y"), (None, "z")], "name string, tag string")
+    got = config.look_up(rows, table, ["name"])
+    assert sorted(got.select("n", "tag").collect()) == [(1, "x"), (2, "y"), (3, "x")]
+    assert ("_hash" in got._jdf.queryExecution().optimizedPlan().toString()) != shared
+
+
+def test_events_store_no_copy_of_the_cell_rows(spark, small, monkeypatch):
+    kept = []
+    monkeypatch.setattr(hazard, "stored", lambda df, name: kept.append(df.columns) or config.stored(df, name))
+    assert hazard.rollup_events(spark, small).count() > 0
+    assert kept and not any("day_n" in columns for columns in kept)
+
+
 def test_graphs_of_many_groups_need_no_further_steps(spark, monkeypatch):
     monkeypatch.setattr(components, "CONTRACT_EDGES", 50)
     monkeypatch.setattr(components, "_star_step", lambda stars, group: pytest.fail("every group fits one run"))
